@@ -34,7 +34,8 @@ def ensure_utc(spark: SparkSession) -> None:
 
 def build_session(master: str = "local[*]", app: str = "stagewise", **conf) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**RECOMMENDED_CONF, **defaults, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
