@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from stagewise.udf import ship_by_value
+
+ship_by_value(__name__)
+
 # Résumé file types, tested in this order against the whole URL (case-sensitive).
 ATTACHMENT_TYPES = (("pdf", ".pdf"), ("docx", ".docx"), ("doc", ".doc"))
 
