@@ -21,6 +21,23 @@ DETAIL_COLUMNS = (
     "stage", "sourced", "disqualification_reason", "job", "created_at", "name", "updated_at",
     "outbound_mailbox", "headline", "disqualified_at", "lastname", "firstname",
 )
+# Declared types of the detail record, as the detail schema states them.
+DETAIL_DDL = (
+    "id STRING, tags ARRAY<STRING>, resume_url STRING, "
+    "experience_entries ARRAY<STRUCT<current: BOOLEAN, industry: STRING, company: STRING, "
+    "id: STRING, end_date: DATE, summary: STRING, start_date: DATE, title: STRING>>, "
+    "summary STRING, cover_letter STRING, domain STRING, skills ARRAY<STRUCT<name: STRING>>, "
+    "education_entries ARRAY<STRUCT<field_of_study: STRING, start_date: DATE, school: STRING, "
+    "degree: STRING, end_date: DATE, id: STRING>>, uploader_id STRING, email STRING, "
+    "social_profiles ARRAY<STRUCT<url: STRING, username: STRING, name: STRING, type: STRING>>, "
+    "answers ARRAY<STRUCT<answer: STRUCT<body: STRING, checked: BOOLEAN, "
+    "choices: ARRAY<STRUCT<body: STRING>>>, question: STRUCT<body: STRING>>>, phone STRING, "
+    "profile_url STRING, image_url STRING, account STRUCT<name: STRING, subdomain: STRING>, "
+    "address STRING, hired_at TIMESTAMP, disqualified BOOLEAN, stage STRING, sourced BOOLEAN, "
+    "disqualification_reason STRING, job STRUCT<title: STRING, shortcode: STRING>, "
+    "created_at TIMESTAMP, name STRING, updated_at TIMESTAMP, outbound_mailbox STRING, "
+    "headline STRING, disqualified_at TIMESTAMP, lastname STRING, firstname STRING"
+)
 DETAIL_ARRAYS = ("tags", "experience_entries", "skills", "education_entries",
                  "social_profiles", "answers")
 

@@ -32,12 +32,17 @@ def as_date(value) -> dt.date:
 class Funnel:
     """The funnel's DataFrames over one folder of landed tables, built lazily."""
 
-    def __init__(self, spark: SparkSession, base: str, dept: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, dept: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables = Tables(spark, base)
         self.cfg = FunnelConfig(dept=dept) if dept else FunnelConfig()
+        self.frames = dict(frames or {})
 
     def read(self, name: str) -> DataFrame:
+        """A landed table, or the frame given for it (e.g. an already reduced copy)."""
+        if name in self.frames:
+            return self.frames[name]
         return self.tables.read(name)
 
     @cached_property

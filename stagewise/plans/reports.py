@@ -450,3 +450,20 @@ def sync_latency_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_hire_text(col="hired_at") -> Column:
     return parse_utc_text(col)
+
+
+def recruiter_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Work sessions per recruiter: a gap over ``gap_minutes`` starts a new one."""
+    acts = Funnel(spark, base).activities.where(F.col("member.id").isNotNull()
+                                                & F.col("created_at").isNotNull())
+    a = acts.select(F.col("member.id").alias("member_id"), "created_at",
+                    F.col("candidate.id").alias("candidate_id"), "id")
+    w = Window.partitionBy("member_id").orderBy("created_at", "id")
+    gap = F.unix_micros("created_at") - F.unix_micros(F.lag("created_at").over(w))
+    a = a.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1)
+                     .otherwise(0))
+    a = a.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return a.groupBy("member_id", "_s").agg(
+        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
+        F.count(F.lit(1)).alias("activities"),
+        F.countDistinct("candidate_id").alias("candidates")).drop("_s")
