@@ -12,15 +12,22 @@ AS_OF = "CAST(timezone('UTC', now()) AS DATE)"
 _JOBS = """
 jobs AS (
   SELECT shortcode, title, department, state, created_at, snapshot_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY shortcode ORDER BY snapshot_id DESC) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY shortcode
+      ORDER BY snapshot_id DESC, title DESC NULLS LAST, department DESC NULLS LAST,
+               state DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
     FROM job_postings) WHERE rn = 1
 )"""
 
 _LISTING = """
 listing AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id
-                                 ORDER BY snapshot_id DESC, updated_at DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY snapshot_id DESC, updated_at DESC NULLS LAST, name DESC NULLS LAST,
+               job IS NOT NULL DESC, job.title DESC NULLS LAST, job.shortcode DESC NULLS LAST,
+               stage DESC NULLS LAST, disqualified DESC NULLS LAST, sourced DESC NULLS LAST,
+               domain DESC NULLS LAST, created_at DESC NULLS LAST, hired_at DESC NULLS LAST) AS rn
     FROM candidate_listing) WHERE rn = 1
 ),
 listing_cur AS (
@@ -40,7 +47,13 @@ listing_cur AS (
 _ACTS = """
 acts AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_id DESC) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY snapshot_id DESC, action DESC NULLS LAST, stage_name DESC NULLS LAST,
+               created_at DESC NULLS LAST, candidate IS NOT NULL DESC,
+               candidate.id DESC NULLS LAST, candidate.name DESC NULLS LAST,
+               member IS NOT NULL DESC, member.id DESC NULLS LAST, member.name DESC NULLS LAST,
+               body DESC NULLS LAST, job_shortcode DESC NULLS LAST) AS rn
     FROM stage_activities) WHERE rn = 1
 )"""
 

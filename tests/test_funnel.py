@@ -11,9 +11,12 @@ def _sql(text):
     return text.replace(q.AS_OF, f"DATE '{AS_OF}'")
 
 
-@pytest.fixture(scope="module")
-def con(sf01):
-    return duck(sf01)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return base, duck(base)
 
 
 @pytest.mark.parametrize("name,sql", [
@@ -24,8 +27,9 @@ def con(sf01):
     ("stage_flow", q.STAGE_FLOW),
     ("stage_intervals", q.STAGE_INTERVALS),
 ])
-def test_funnel_tables_match_sql(spark, sf01, con, name, sql):
-    df = getattr(funnel, name)(spark, sf01)
+def test_funnel_tables_match_sql(spark, data, name, sql):
+    base, con = data
+    df = getattr(funnel, name)(spark, base)
     assert_same(df, con, _sql(sql))
 
 
@@ -33,6 +37,7 @@ def test_funnel_tables_match_sql(spark, sf01, con, name, sql):
     ("cumulative_flow", q.CUMULATIVE_FLOW),
     ("daily_stage_counts", q.DAILY_STAGE_COUNTS),
 ])
-def test_daily_tables_match_calendar_join(spark, sf01, con, name, sql):
-    df = getattr(funnel, name)(spark, sf01, as_of=AS_OF)
+def test_daily_tables_match_calendar_join(spark, data, name, sql):
+    base, con = data
+    df = getattr(funnel, name)(spark, base, as_of=AS_OF)
     assert_same(df, con, _sql(sql))
