@@ -317,3 +317,140 @@ WITH docs AS (SELECT id, max(resume) AS resume FROM resume_texts GROUP BY id HAV
 t AS (SELECT id, unnest(regexp_split_to_array(lower(resume), '[^\\pL\\pN]+')) AS term FROM docs)
 SELECT id, count(*) AS hits FROM t WHERE term IN ('experiência', 'example')
 GROUP BY id HAVING count(DISTINCT term) = 2"""
+
+STAGE_ON_DAY = _ALL + """
+SELECT candidate_id, uuid, stage, stage_order, job_shortcode, date AS since,
+       CAST(date_diff('day', date, CAST(timezone('UTC', now()) AS DATE)) AS INTEGER) AS days_in_stage
+FROM intervals
+WHERE date IS NOT NULL AND date <= CAST(timezone('UTC', now()) AS DATE)
+  AND (max_date IS NULL OR CAST(timezone('UTC', now()) AS DATE) < max_date)"""
+
+CANDIDATE_DETAILS_LOAD = _with(_DETAILS) + """
+SELECT * REPLACE (coalesce(tags, []) AS tags, coalesce(experience_entries, []) AS experience_entries,
+                  coalesce(skills, []) AS skills, coalesce(education_entries, []) AS education_entries,
+                  coalesce(social_profiles, []) AS social_profiles, coalesce(answers, []) AS answers)
+FROM details"""
+
+RECRUITER_SESSIONS = _with(_ACTS) + """,
+a AS (
+  SELECT member.id AS member_id, created_at, candidate.id AS candidate_id, id,
+         lag(created_at) OVER (PARTITION BY member.id ORDER BY created_at, id) AS prev
+  FROM acts WHERE member.id IS NOT NULL AND created_at IS NOT NULL
+),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(created_at) - epoch_us(prev) > 1800000000
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY member_id ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM a
+)
+SELECT member_id, min(created_at) AS session_start, max(created_at) AS session_end,
+       count(*) AS activities, count(DISTINCT candidate_id) AS candidates
+FROM s GROUP BY member_id, sid"""
+
+EXPERIENCE_COVERAGE = _with(_DETAILS) + """,
+e AS (
+  SELECT id, x.start_date AS s,
+         CASE WHEN x.current = true OR x.end_date IS NULL THEN CAST(timezone('UTC', now()) AS DATE)
+              ELSE x.end_date END AS t
+  FROM (SELECT id, unnest(experience_entries) AS x FROM details)
+  WHERE x.start_date IS NOT NULL
+),
+covering AS (SELECT * FROM e WHERE s <= t),
+days AS (
+  SELECT DISTINCT id, CAST(d AS DATE) AS day
+  FROM covering, range(s::TIMESTAMP, t::TIMESTAMP + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
+)
+SELECT c.id, CAST(d.n AS INTEGER) AS covered_days, CAST(c.k AS INTEGER) AS entries, c.first_day
+FROM (SELECT id, count(*) AS k, min(s) AS first_day FROM covering GROUP BY id) c
+JOIN (SELECT id, count(*) AS n FROM days GROUP BY id) d ON d.id = c.id"""
+
+_TRIAGE = """
+t AS (
+  SELECT *,
+         regexp_matches(request_path, '^candidates/[^/?]+$') AS detail,
+         CASE WHEN regexp_matches(request_path, '^candidates/[^/?]+$') THEN 'candidate'
+              ELSE string_split(string_split(request_path, '?')[1], '/')[-1] END AS key,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+  FROM api_pages
+),
+k AS (
+  SELECT *,
+         CASE WHEN detail AND json_extract_string(obj, '$.error') = 'Not found' THEN 'not_found'
+              WHEN detail AND json_type(json_extract(obj, '$.' || key)) = 'OBJECT' THEN 'usable'
+              WHEN NOT detail AND json_type(json_extract(obj, '$.' || key)) = 'ARRAY' THEN 'usable'
+              ELSE 'retry' END AS kind
+  FROM t
+)"""
+
+API_RESPONSE_TRIAGE = "WITH " + _TRIAGE.strip("\n") + """
+SELECT request_path, attempt, fetched_at, kind,
+       CAST(CASE WHEN kind = 'usable' AND detail THEN 1
+                 WHEN kind = 'usable' THEN json_array_length(json_extract(obj, '$.' || key))
+                 ELSE 0 END AS INTEGER) AS records,
+       CASE WHEN kind = 'usable' AND NOT detail AND json_extract_string(obj, '$.paging.next') IS NOT NULL
+            THEN coalesce(regexp_extract(json_extract_string(obj, '$.paging.next'), '^.*?/v3/(.*)$', 1), '')
+       END AS next_path
+FROM k"""
+
+CANDIDATE_DETAIL_LOOKUP = "WITH " + _TRIAGE.strip("\n") + """,
+d AS (SELECT *, regexp_extract(request_path, '^candidates/([^/?]+)$', 1) AS id FROM k WHERE detail),
+best AS (
+  SELECT id, json_extract(obj, '$.candidate') AS c FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY attempt DESC, fetched_at DESC) AS rn
+    FROM d WHERE kind = 'usable') WHERE rn = 1
+),
+o AS (
+  SELECT id, CASE WHEN bool_or(kind = 'usable') THEN 'stored'
+                  WHEN bool_or(kind = 'not_found' AND json_keys(obj) = ['error']) THEN 'not_found'
+                  ELSE 'failed' END AS outcome
+  FROM d GROUP BY id
+)
+SELECT o.id, o.outcome,
+       json_extract_string(b.c, '$.name') AS name, json_extract_string(b.c, '$.stage') AS stage,
+       json_extract_string(b.c, '$.job.shortcode') AS job_shortcode,
+       try_cast(json_extract_string(b.c, '$.updated_at') AS TIMESTAMPTZ) AS updated_at,
+       CAST(json_extract(b.c, '$.tags') AS VARCHAR[]) AS tags,
+       json_extract_string(b.c, '$.resume_url') AS resume_url
+FROM o LEFT JOIN best b ON b.id = o.id AND o.outcome = 'stored'"""
+
+HIRED_AT_FORMATS = """
+SELECT form, count(*) AS rows,
+       count(*) FILTER (WHERE form NOT IN ('null', 'empty', 'other')
+                          AND try_cast(hired_at AS TIMESTAMPTZ) IS NOT NULL) AS parsed
+FROM (SELECT hired_at,
+        CASE WHEN hired_at IS NULL THEN 'null'
+             WHEN trim(hired_at) = '' THEN 'empty'
+             WHEN regexp_matches(hired_at, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z$') THEN 'iso_z'
+             WHEN regexp_matches(hired_at, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?[+-]\\d{2}:\\d{2}$') THEN 'iso_offset'
+             WHEN regexp_matches(hired_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$') THEN 'space'
+             WHEN regexp_matches(hired_at, '^\\d{4}-\\d{2}-\\d{2}$') THEN 'date'
+             ELSE 'other' END AS form
+      FROM candidate_listing) GROUP BY form"""
+
+ATTACHMENT_ARCHIVE = """
+SELECT id, ext, content, CAST(octet_length(content) AS BIGINT) AS bytes,
+       CASE WHEN content IS NOT NULL THEN sha256(content) END AS sha256, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id, ext
+                                   ORDER BY fetched_at DESC, content DESC NULLS LAST, url DESC) AS rn
+      FROM resume_files) WHERE rn = 1"""
+
+CANDIDATE_STORE_UPSERT = """
+WITH v AS (SELECT id, count(*) AS versions FROM (SELECT DISTINCT id, updated_at, fetched_at FROM candidate_records) GROUP BY id),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, updated_at DESC NULLS LAST) AS rn
+                 FROM candidate_records) WHERE rn = 1
+)
+SELECT c.id, c.updated_at, c.fetched_at, c.stage, c.disqualified, c.hired_at,
+       c.job.shortcode AS job_shortcode, v.versions
+FROM cur c JOIN v ON v.id = c.id"""
+
+DETAIL_STORE_STREAM = CANDIDATE_STORE_UPSERT
+
+LISTING_UPSERT_STREAM = _with(_LISTING) + """
+SELECT id, name, job.shortcode AS job_shortcode, stage, disqualified, updated_at, snapshot_id
+FROM listing"""
+
+HOURLY_MOVES_STREAM = """
+SELECT date_trunc('hour', timezone('UTC', created_at)) AT TIME ZONE 'UTC' AS window_start,
+       job_shortcode, count(DISTINCT id) AS moves
+FROM stage_activities WHERE action = 'moved' AND created_at IS NOT NULL GROUP BY ALL"""
