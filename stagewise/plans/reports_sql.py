@@ -454,3 +454,66 @@ HOURLY_MOVES_STREAM = """
 SELECT date_trunc('hour', timezone('UTC', created_at)) AT TIME ZONE 'UTC' AS window_start,
        job_shortcode, count(DISTINCT id) AS moves
 FROM stage_activities WHERE action = 'moved' AND created_at IS NOT NULL GROUP BY ALL"""
+
+_USABLE = "WITH RECURSIVE " + _TRIAGE.strip("\n") + """,
+usable AS (
+  SELECT request_path, obj, key FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_path ORDER BY attempt DESC, fetched_at DESC) AS rn
+    FROM k WHERE kind = 'usable' AND NOT detail) WHERE rn = 1
+),
+links AS (
+  SELECT request_path, obj, key,
+         CASE WHEN json_extract_string(obj, '$.paging.next') IS NOT NULL
+              THEN coalesce(regexp_extract(json_extract_string(obj, '$.paging.next'), '^.*?/v3/(.*)$', 1), '')
+         END AS next_path
+  FROM usable
+)"""
+
+
+def _walk(starts: str) -> str:
+    return f""",
+chain(chain, path, page_no, seen) AS (
+  SELECT chain, path, 1, [path] FROM ({starts})
+  UNION ALL
+  SELECT c.chain, l.next_path, c.page_no + 1, list_append(c.seen, l.next_path)
+  FROM chain c JOIN links l ON l.request_path = c.path
+  WHERE l.next_path IS NOT NULL AND NOT list_contains(c.seen, l.next_path)
+),
+elements AS (
+  SELECT c.chain, c.page_no, e.pos - 1 AS position, e.val AS e
+  FROM chain c JOIN links l ON l.request_path = c.path,
+       LATERAL (SELECT unnest(range(1, CAST(json_array_length(json_extract(l.obj, '$.' || l.key)) AS BIGINT) + 1)) AS pos,
+                       unnest(CAST(json_extract(l.obj, '$.' || l.key) AS JSON[])) AS val) e
+)"""
+
+
+JOBS_FROM_PAGES = _USABLE + _walk("SELECT 'jobs' AS chain, 'jobs?limit=3000' AS path") + """
+SELECT CAST(page_no AS INTEGER) AS page_no, CAST(position AS INTEGER) AS position,
+       json_extract_string(e, '$.shortcode') AS shortcode, json_extract_string(e, '$.title') AS title,
+       json_extract_string(e, '$.department') AS department, json_extract_string(e, '$.state') AS state
+FROM elements"""
+
+CANDIDATES_FROM_PAGES = _USABLE + _walk(
+    "SELECT 'candidates' AS chain, 'candidates?limit=3000' AS path") + """
+SELECT CAST(page_no AS INTEGER) AS page_no, CAST(position AS INTEGER) AS position,
+       json_extract_string(e, '$.id') AS id, json_extract_string(e, '$.name') AS name,
+       json_extract_string(e, '$.stage') AS stage,
+       json_extract_string(e, '$.job.shortcode') AS job_shortcode,
+       CAST(json_extract(e, '$.sourced') AS BOOLEAN) AS sourced,
+       CAST(json_extract(e, '$.disqualified') AS BOOLEAN) AS disqualified,
+       try_cast(nullif(json_extract_string(e, '$.created_at'), '') AS TIMESTAMPTZ) AS created_at,
+       try_cast(nullif(json_extract_string(e, '$.updated_at'), '') AS TIMESTAMPTZ) AS updated_at,
+       try_cast(nullif(json_extract_string(e, '$.hired_at'), '') AS TIMESTAMPTZ) AS hired_at
+FROM elements"""
+
+ACTIVITIES_FROM_PAGES = _USABLE.replace("WITH RECURSIVE ", "WITH RECURSIVE " + _JOBS.strip("\n") + ",") + _walk(
+    "SELECT shortcode AS chain, 'jobs/' || shortcode || '/activities?limit=3000' AS path FROM jobs "
+    "WHERE department = 'ORBITA' AND 'jobs/' || shortcode || '/activities?limit=3000' IN "
+    "(SELECT request_path FROM api_pages)") + """
+SELECT chain AS job_shortcode, CAST(page_no AS INTEGER) AS page_no, CAST(position AS INTEGER) AS position,
+       json_extract_string(e, '$.id') AS id, json_extract_string(e, '$.action') AS action,
+       json_extract_string(e, '$.stage_name') AS stage_name,
+       try_cast(nullif(json_extract_string(e, '$.created_at'), '') AS TIMESTAMPTZ) AS created_at,
+       json_extract_string(e, '$.candidate.id') AS candidate_id,
+       json_extract_string(e, '$.candidate.name') AS candidate_name
+FROM elements"""

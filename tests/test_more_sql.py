@@ -27,8 +27,21 @@ CASES = [
     (stores.detail_store_stream, q.DETAIL_STORE_STREAM),
     (stores.listing_upsert_stream, q.LISTING_UPSERT_STREAM),
     (stores.hourly_moves_stream, q.HOURLY_MOVES_STREAM),
+    (refresh.views_refresh, fq.CUMULATIVE_FLOW),
+    (refresh.daily_flow_partitioned_write, fq.CUMULATIVE_FLOW),
 ]
 
+PAGE_CASES = [
+    (ingest.jobs_from_pages, q.JOBS_FROM_PAGES),
+    (ingest.candidates_from_pages, q.CANDIDATES_FROM_PAGES),
+    (ingest.activities_from_pages, q.ACTIVITIES_FROM_PAGES),
+]
+
+
+@pytest.mark.parametrize("fn,sql", PAGE_CASES, ids=[c[0].__name__ for c in PAGE_CASES])
+def test_pages_match_recursive_sql(spark, sf01, fn, sql):
+    assert_same(fn(spark, sf01), duck(sf01), sql)
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def data(request):
