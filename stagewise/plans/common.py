@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagewise.config import FunnelConfig
 from stagewise.operators import events as ev
 from stagewise.operators import snapshots as snap
-from stagewise.operators.profile import candidate_profile
+from stagewise.operators.profile import CORE_DETAIL_COLUMNS, candidate_profile
 from stagewise.operators.temporal import with_next_date
 from stagewise.sources.tables import Tables
 
@@ -53,9 +53,31 @@ class Funnel:
     def listing(self) -> DataFrame:
         return snap.listing_current(self.read("candidate_listing"))
 
+    # Activity columns the stage-event log needs (no message body or recruiter).
+    EVENT_ACTIVITY_COLUMNS = ("id", "action", "stage_name", "created_at", "candidate",
+                              "job_shortcode", "snapshot_id")
+
+    def activities_with(self, *columns: str) -> DataFrame:
+        """One row per activity id (greatest snapshot) without unneeded wide columns.
+
+        Keeps every column in table order up to the last one asked for, except
+        the message body unless asked for, so rows tied on snapshot are broken
+        the same way as on the full row (unless only their bodies differ).
+        """
+        raw = self.read("stage_activities")
+        last = max(raw.columns.index(c) for c in columns)
+        keep = [c for c in raw.columns[:last + 1] if c != "body" or "body" in columns]
+        cols = list(dict.fromkeys(["id", *keep, "snapshot_id"]))
+        return snap.activities_latest(raw.select(*cols))
+
     @cached_property
     def activities(self) -> DataFrame:
-        """One row per activity id, nested structs kept."""
+        """One row per activity id with the columns the event log uses."""
+        return self.activities_with(*self.EVENT_ACTIVITY_COLUMNS)
+
+    @cached_property
+    def all_activities(self) -> DataFrame:
+        """One row per activity id, every column kept."""
         return snap.activities_latest(self.read("stage_activities"))
 
     @cached_property
@@ -64,25 +86,34 @@ class Funnel:
 
     @cached_property
     def profile(self) -> DataFrame:
+        """The full profile: every detail column and the résumé text."""
         return candidate_profile(self.read("candidate_records"), self.read("job_postings"),
                                  self.read("candidate_listing"), self.read("stage_activities"),
                                  self.read("resume_texts"), self.cfg)
 
+    @cached_property
+    def core(self) -> DataFrame:
+        """Profile rows with the columns the event log and reports use."""
+        return candidate_profile(self.read("candidate_records"), self.read("job_postings"),
+                                 self.read("candidate_listing"),
+                                 self.read("stage_activities").select("candidate", "stage_name"),
+                                 None, self.cfg, columns=CORE_DETAIL_COLUMNS)
+
     @cached_property
     def recorded(self) -> DataFrame:
-        return ev.recorded_stage_events(self.activities, self.jobs, self.profile, self.cfg)
+        return ev.recorded_stage_events(self.activities, self.jobs, self.core, self.cfg)
 
     @cached_property
     def current(self) -> DataFrame:
-        return ev.current_stage_events(self.activities, self.profile)
+        return ev.current_stage_events(self.activities, self.core)
 
     @cached_property
     def terminal(self) -> DataFrame:
-        return ev.terminal_events(self.profile)
+        return ev.terminal_events(self.core)
 
     @cached_property
     def flow(self) -> DataFrame:
-        return ev.stage_flow(self.recorded, self.current, self.terminal, self.profile,
+        return ev.stage_flow(self.recorded, self.current, self.terminal, self.core,
                              self.listing, self.cfg)
 
     @cached_property

@@ -195,14 +195,14 @@ def stage_hire_probability(spark: SparkSession, base: str, dept: str | None = No
 # --- profile -------------------------------------------------------------------
 
 def monthly_hires_by_job(spark: SparkSession, base: str) -> DataFrame:
-    prof = Funnel(spark, base).profile.where(F.col("status") == "hired")
+    prof = Funnel(spark, base).core.where(F.col("status") == "hired")
     return (prof.groupBy(month_start(utc_date("hired_at")).alias("month"),
                          F.col("job.shortcode").alias("job_shortcode"))
             .agg(F.count(F.lit(1)).alias("hires")))
 
 
 def time_to_hire(spark: SparkSession, base: str) -> DataFrame:
-    prof = Funnel(spark, base).profile.where((F.col("status") == "hired")
+    prof = Funnel(spark, base).core.where((F.col("status") == "hired")
                                              & F.col("created_at").isNotNull())
     days = (F.unix_micros("hired_at") - F.unix_micros("created_at")) / F.lit(86400e6)
     return (prof.withColumn("days", days)
@@ -212,13 +212,13 @@ def time_to_hire(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seniority_mix_by_job(spark: SparkSession, base: str) -> DataFrame:
-    prof = Funnel(spark, base).profile
+    prof = Funnel(spark, base).core
     return (prof.groupBy(F.col("job.shortcode").alias("job_shortcode"), "seniority")
             .agg(F.count(F.lit(1)).alias("candidates"), *_status_counts()))
 
 
 def referral_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    prof = Funnel(spark, base).profile
+    prof = Funnel(spark, base).core
     out = prof.groupBy("referral").agg(F.count(F.lit(1)).alias("candidates"), *_status_counts(),
                                        _share(F.col("interview")).alias("interview_rate"))
     return out.select("referral", "candidates", "open", "hired", "disqualified",
@@ -227,7 +227,7 @@ def referral_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    prof = Funnel(spark, base).profile
+    prof = Funnel(spark, base).core
     return prof.groupBy("sourced", "domain").agg(
         F.count(F.lit(1)).alias("candidates"), *_status_counts(),
         _count_if(F.col("proposal") == F.lit(True)).cast("bigint").alias("reached_proposal"))
@@ -235,7 +235,7 @@ def source_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def job_board_snapshot(spark: SparkSession, base: str) -> DataFrame:
     f = Funnel(spark, base)
-    out = (f.profile.where(F.col("status") == "open")
+    out = (f.core.where(F.col("status") == "open")
            .groupBy(F.col("job.shortcode").alias("job_shortcode"), "stage")
            .agg(F.count(F.lit(1)).alias("open_candidates")))
     return out.select("job_shortcode", "stage", stage_order("stage", f.cfg).alias("stage_order"),
@@ -246,7 +246,7 @@ def department_job_load(spark: SparkSession, base: str) -> DataFrame:
     f = Funnel(spark, base)
     jobs = f.jobs.select("shortcode", "department", "state")
     per_group = jobs.groupBy("department", "state").agg(F.count(F.lit(1)).alias("jobs"))
-    open_per_job = (f.profile.where(F.col("status") == "open")
+    open_per_job = (f.core.where(F.col("status") == "open")
                     .groupBy(F.col("job.shortcode").alias("_sc"))
                     .agg(F.count(F.lit(1)).alias("_n")))
     open_per_group = (jobs.join(open_per_job, jobs["shortcode"] == open_per_job["_sc"], "inner")
@@ -260,7 +260,7 @@ def department_job_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def funnel_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    prof = Funnel(spark, base).profile.where(F.col("created_at").isNotNull())
+    prof = Funnel(spark, base).core.where(F.col("created_at").isNotNull())
     return prof.groupBy(month_start(utc_date("created_at")).alias("cohort")).agg(
         F.count(F.lit(1)).alias("candidates"),
         _share(F.col("make_contact")).alias("make_contact_share"),
@@ -272,7 +272,7 @@ def funnel_cohorts(spark: SparkSession, base: str) -> DataFrame:
 # --- activity log ----------------------------------------------------------------
 
 def recruiter_weekly_activity(spark: SparkSession, base: str) -> DataFrame:
-    acts = Funnel(spark, base).activities
+    acts = Funnel(spark, base).activities_with("action", "created_at", "candidate", "member")
     kept = acts.where(F.col("member").isNotNull() & F.col("created_at").isNotNull())
     return (kept.groupBy(F.col("member.id").alias("member_id"),
                          week_start(utc_date("created_at")).alias("week"))
@@ -285,7 +285,8 @@ def recruiter_weekly_activity(spark: SparkSession, base: str) -> DataFrame:
 def top_jobs_by_activity(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The ``n`` busiest jobs; the top-k is the feature, planned as a bounded
     take-ordered over the per-job counts."""
-    acts = Funnel(spark, base).activities.where(F.col("job_shortcode").isNotNull())
+    acts = (Funnel(spark, base).activities_with("job_shortcode", "candidate")
+            .where(F.col("job_shortcode").isNotNull()))
     per_job = acts.groupBy("job_shortcode").agg(
         F.count(F.lit(1)).alias("activities"), F.countDistinct("candidate.id").alias("candidates"))
     top = per_job.orderBy(F.col("activities").desc(), F.col("job_shortcode").asc()).limit(n)
@@ -295,7 +296,8 @@ def top_jobs_by_activity(spark: SparkSession, base: str, n: int = 20) -> DataFra
 
 
 def activity_heatmap(spark: SparkSession, base: str) -> DataFrame:
-    acts = Funnel(spark, base).activities.where(F.col("created_at").isNotNull())
+    acts = Funnel(spark, base).activities_with("action", "created_at").where(
+        F.col("created_at").isNotNull())
     weekday = ((F.dayofweek("created_at") + 5) % 7 + 1).cast("int")
     return (acts.groupBy(weekday.alias("weekday"), F.hour("created_at").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("activities"),
@@ -307,7 +309,8 @@ def milestones_reached(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_label_vocabulary(spark: SparkSession, base: str) -> DataFrame:
-    acts = Funnel(spark, base).activities.where(F.col("stage_name").isNotNull())
+    acts = (Funnel(spark, base).activities_with("stage_name", "candidate")
+            .where(F.col("stage_name").isNotNull()))
     vocab = acts.groupBy("stage_name").agg(F.count(F.lit(1)).alias("activities"),
                                            F.countDistinct("candidate.id").alias("candidates"))
     return vocab.select("stage_name", "activities", "candidates",
@@ -390,7 +393,7 @@ def activity_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_reasons(f: Funnel) -> DataFrame:
-    acts = f.activities
+    acts = f.all_activities
     jobs = f.read("job_postings").select(F.col("shortcode").alias("_sc")).distinct()
     ids = _known_ids(f).withColumnRenamed("id", "_cid")
     joined = (acts.join(jobs, acts["job_shortcode"] == jobs["_sc"], "left")
@@ -454,8 +457,8 @@ def parse_hire_text(col="hired_at") -> Column:
 
 def recruiter_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """Work sessions per recruiter: a gap over ``gap_minutes`` starts a new one."""
-    acts = Funnel(spark, base).activities.where(F.col("member.id").isNotNull()
-                                                & F.col("created_at").isNotNull())
+    acts = Funnel(spark, base).activities_with("created_at", "candidate", "member").where(
+        F.col("member.id").isNotNull() & F.col("created_at").isNotNull())
     a = acts.select(F.col("member.id").alias("member_id"), "created_at",
                     F.col("candidate.id").alias("candidate_id"), "id")
     w = Window.partitionBy("member_id").orderBy("created_at", "id")
