@@ -12,6 +12,7 @@ from stagewise.operators import events as ev
 from stagewise.operators import snapshots as snap
 from stagewise.operators.profile import CORE_DETAIL_COLUMNS, candidate_profile
 from stagewise.operators.temporal import with_next_date
+from stagewise.session import work_dir
 from stagewise.sources.tables import Tables
 
 
@@ -72,8 +73,13 @@ class Funnel:
 
     @cached_property
     def activities(self) -> DataFrame:
-        """One row per activity id with the columns the event log uses."""
-        return self.activities_with(*self.EVENT_ACTIVITY_COLUMNS)
+        """One row per activity id with the columns the event log uses.
+
+        The event log reads it three times; it is reduced once and checkpointed
+        to the shared checkpoint folder instead of shuffled once per use.
+        """
+        work_dir(self.spark)
+        return self.activities_with(*self.EVENT_ACTIVITY_COLUMNS).checkpoint()
 
     @cached_property
     def all_activities(self) -> DataFrame:
@@ -93,11 +99,17 @@ class Funnel:
 
     @cached_property
     def core(self) -> DataFrame:
-        """Profile rows with the columns the event log and reports use."""
+        """Profile rows with the columns the event log and reports use.
+
+        Every event branch and the attribute join use it; it is built once and
+        checkpointed (the filters pushed into each branch differ, so the
+        shuffles would not be reused).
+        """
+        work_dir(self.spark)
         return candidate_profile(self.read("candidate_records"), self.read("job_postings"),
                                  self.read("candidate_listing"),
                                  self.read("stage_activities").select("candidate", "stage_name"),
-                                 None, self.cfg, columns=CORE_DETAIL_COLUMNS)
+                                 None, self.cfg, columns=CORE_DETAIL_COLUMNS).checkpoint()
 
     @cached_property
     def recorded(self) -> DataFrame:
