@@ -17,12 +17,54 @@ def sequence_order(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
+def with_next_date_window(events: DataFrame, entity: str = "candidate_id",
+                          order: Sequence[str] = ("created_at", "branch", "activity_id"),
+                          date: str = "date", out: str = "max_date") -> DataFrame:
+    """Date of each entity's next event, by a window over the whole entity.
+
+    Simple, but all events of one entity go to one task; see
+    ``with_next_date`` for the form that stays balanced when one entity
+    holds a large share of all events.
+    """
+    w = Window.partitionBy(entity).orderBy(*sequence_order(order))
+    return events.withColumn(out, F.lead(F.col(date)).over(w))
+
+
 def with_next_date(events: DataFrame, entity: str = "candidate_id",
                    order: Sequence[str] = ("created_at", "branch", "activity_id"),
                    date: str = "date", out: str = "max_date") -> DataFrame:
-    """Attach the date of each entity's next event (its exclusive end)."""
-    w = Window.partitionBy(entity).orderBy(*sequence_order(order))
-    return events.withColumn(out, F.lead(F.col(date)).over(w))
+    """Attach the date of each entity's next event (its exclusive end).
+
+    ``date`` must be the calendar date of the first ``order`` column (null
+    when it is null), so events sort by date first, null dates first.
+
+    Exact, and balanced however many events one entity has: an event that is
+    not the last of its (entity, date) group is followed by an event of the
+    same date. Only each group's last event needs the next date with events,
+    which a window over (entity, date) groups gives; that window holds one
+    row per active day, bounded by the calendar rather than by the number of
+    events. Group maxima combine map-side, and the final join is an equi-join
+    on (entity, date), which AQE can split if one group is still large.
+    """
+    key = F.struct(*_null_first_key(order))
+    groups = events.groupBy(F.col(entity).alias("_e"), F.col(date).alias("_d")).agg(
+        F.max(key).alias("_last"))
+    w = Window.partitionBy("_e").orderBy(F.col("_d").asc_nulls_first())
+    groups = groups.withColumn("_next", F.lead("_d").over(w))
+    joined = events.join(groups, (F.col(entity) == F.col("_e"))
+                         & F.col(date).eqNullSafe(F.col("_d")), "left")
+    is_last = F.struct(*_null_first_key(order)).eqNullSafe(F.col("_last"))
+    return joined.withColumn(out, F.when(is_last, F.col("_next")).otherwise(F.col(date))).drop(
+        "_e", "_d", "_last", "_next")
+
+
+def _null_first_key(order: Sequence[str]) -> list[Column]:
+    """Struct fields that order like ``ORDER BY c ASC NULLS FIRST, ...``."""
+    parts = []
+    for i, c in enumerate(order):
+        parts.append(F.col(c).isNotNull().alias(f"_n{i}"))
+        parts.append(F.col(c).alias(f"_v{i}"))
+    return parts
 
 
 def expand_days(intervals: DataFrame, as_of, start: str = "date", end: str = "max_date",

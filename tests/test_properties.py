@@ -198,3 +198,15 @@ def test_details_load_rejects_retyped_column(spark, sf001):
         os.path.join(bad, "candidate_records.parquet"))
     with pytest.raises(refresh.SchemaMismatchError):
         refresh.candidate_details_load(spark, bad)
+
+
+def test_balanced_next_date_equals_window_form(spark, sf01):
+    from stagewise.operators.temporal import with_next_date, with_next_date_window
+
+    flow = funnel_flow = Funnel(spark, sf01).flow
+    # made-up extra events: several on one day, null times and an id-less tie
+    extra = flow.limit(40).withColumn("activity_id", F.lit(None).cast("string"))
+    events = funnel_flow.unionByName(extra.withColumn("branch", F.lit(3)))
+    a = spark_rows(with_next_date(events), ["uuid", "branch", "activity_id", "max_date"])
+    b = spark_rows(with_next_date_window(events), ["uuid", "branch", "activity_id", "max_date"])
+    assert a == b
