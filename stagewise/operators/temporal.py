@@ -103,3 +103,52 @@ def daily_counts(intervals: DataFrame, as_of, group: Sequence[str], start: str =
     days = spans.withColumn(out, F.explode(F.sequence(F.col(out),
                                                       F.least(F.col("_until"), as_of_col))))
     return days.select(*group, out, F.col("_n").cast("bigint").alias(count))
+
+
+def with_next(events: DataFrame, entity: str, order: Sequence[str], bucket: str,
+              cols: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Attach the next event's ``cols`` (per entity, in ``order``) as
+    ``prefix + col``, plus ``has_next``.
+
+    ``bucket`` must not decrease along ``order`` (e.g. the event date, nulls
+    first). Windows only span one (entity, bucket) group; the last event of a
+    group takes the first event of the entity's next non-empty bucket, found
+    by a window over one row per (entity, bucket). A single entity with a
+    huge number of events is thus spread over its buckets.
+    """
+    key = F.struct(*_null_first_key(order))
+    w_in = Window.partitionBy(entity, bucket).orderBy(*sequence_order(order))
+    ev = events.withColumn("_k", key).withColumn("_in", F.lead(F.lit(1)).over(w_in).isNotNull())
+    for c in cols:
+        ev = ev.withColumn(prefix + c, F.lead(F.col(c)).over(w_in))
+    firsts = ev.groupBy(F.col(entity).alias("_e"), F.col(bucket).alias("_b")).agg(
+        F.min(F.struct(F.col("_k"), F.struct(*[F.col(c) for c in cols]).alias("_r"))).alias("_f"))
+    w = Window.partitionBy("_e").orderBy(F.col("_b").asc_nulls_first())
+    firsts = firsts.withColumn("_nf", F.lead("_f").over(w)).drop("_f")
+    joined = ev.join(firsts, (F.col(entity) == F.col("_e")) & F.col(bucket).eqNullSafe(F.col("_b")),
+                     "left")
+    for c in cols:
+        joined = joined.withColumn(prefix + c, F.when(F.col("_in"), F.col(prefix + c))
+                                   .otherwise(F.col(f"_nf._r.{c}")))
+    joined = joined.withColumn("has_next", F.col("_in") | F.col("_nf").isNotNull())
+    return joined.drop("_k", "_in", "_e", "_b", "_nf")
+
+
+def running_count_before(events: DataFrame, entity: str, order: Sequence[str], bucket: str,
+                         flag: str, out: str) -> DataFrame:
+    """Number of earlier events of the entity (in ``order``) whose ``flag`` is
+    true, without a window over the whole entity: a running sum inside each
+    (entity, bucket) plus the totals of the entity's earlier buckets."""
+    w_in = Window.partitionBy(entity, bucket).orderBy(*sequence_order(order)).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ev = events.withColumn("_local", F.coalesce(F.sum(F.col(flag).cast("int")).over(w_in),
+                                                F.lit(0)))
+    totals = ev.groupBy(F.col(entity).alias("_e"), F.col(bucket).alias("_b")).agg(
+        F.sum(F.col(flag).cast("int")).alias("_t"))
+    w = Window.partitionBy("_e").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_t").over(w), F.lit(0))).drop("_t")
+    joined = ev.join(totals, (F.col(entity) == F.col("_e")) & F.col(bucket).eqNullSafe(F.col("_b")),
+                     "left")
+    return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint")).drop(
+        "_local", "_e", "_b", "_off")

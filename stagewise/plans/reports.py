@@ -123,11 +123,14 @@ def candidate_stage_path(spark: SparkSession, base: str, dept: str | None = None
 
 
 def _transitions(intervals: DataFrame, col: str) -> DataFrame:
-    w = _ordered_events(intervals)
-    nxt = intervals.select("candidate_id", F.col(col).alias("_from"),
-                           F.lead(F.col(col)).over(w).alias("_to"),
-                           F.lead(F.col("uuid")).over(w).alias("_next"))
-    return nxt.where(F.col("_next").isNotNull())
+    """Consecutive event pairs per candidate: (candidate_id, _from, _to)."""
+    from stagewise.operators.temporal import with_next
+
+    ev = intervals.select("candidate_id", "created_at", "branch", "activity_id", "date", col)
+    nxt = with_next(ev, "candidate_id", ("created_at", "branch", "activity_id"), "date", [col],
+                    prefix="_next_")
+    return nxt.where(F.col("has_next")).select(
+        "candidate_id", F.col(col).alias("_from"), F.col(f"_next_{col}").alias("_to"))
 
 
 def stage_transition_counts(spark: SparkSession, base: str, dept: str | None = None
@@ -459,13 +462,16 @@ def recruiter_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) ->
     """Work sessions per recruiter: a gap over ``gap_minutes`` starts a new one."""
     acts = Funnel(spark, base).activities_with("created_at", "candidate", "member").where(
         F.col("member.id").isNotNull() & F.col("created_at").isNotNull())
+    from stagewise.operators.temporal import running_count_before, with_next
+
     a = acts.select(F.col("member.id").alias("member_id"), "created_at",
-                    F.col("candidate.id").alias("candidate_id"), "id")
-    w = Window.partitionBy("member_id").orderBy("created_at", "id")
-    gap = F.unix_micros("created_at") - F.unix_micros(F.lag("created_at").over(w))
-    a = a.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1)
-                     .otherwise(0))
-    a = a.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                    F.col("candidate.id").alias("candidate_id"), "id",
+                    utc_date("created_at").alias("_day"))
+    order = ("created_at", "id")
+    a = with_next(a, "member_id", order, "_day", ["created_at"], prefix="_next_")
+    gap = F.unix_micros("_next_created_at") - F.unix_micros("created_at")
+    a = a.withColumn("_ends", ~F.col("has_next") | (gap > F.lit(gap_minutes * 60_000_000)))
+    a = running_count_before(a, "member_id", order, "_day", "_ends", "_s")
     return a.groupBy("member_id", "_s").agg(
         F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
         F.count(F.lit(1)).alias("activities"),
