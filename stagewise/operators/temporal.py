@@ -91,9 +91,9 @@ def daily_counts(intervals: DataFrame, as_of, group: Sequence[str], start: str =
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
     last = F.least(F.date_sub(F.col(end), 1), as_of_col)
     kept = intervals.where(F.col(start).isNotNull() & (F.col(start) <= last))
-    deltas = (kept.select(*group, F.col(start).alias(out), F.lit(1).alias("_d"))
-              .unionByName(kept.select(*group, F.date_add(last, 1).alias(out),
-                                       F.lit(-1).alias("_d"))))
+    change = F.explode(F.array(F.struct(F.col(start).alias(out), F.lit(1).alias("_d")),
+                               F.struct(F.date_add(last, 1).alias(out), F.lit(-1).alias("_d"))))
+    deltas = kept.select(*group, change.alias("_c")).select(*group, "_c.*")
     per_day = deltas.groupBy(*group, out).agg(F.sum("_d").alias("_d"))
     w = Window.partitionBy(*group).orderBy(out).rowsBetween(Window.unboundedPreceding, 0)
     running = per_day.withColumn("_n", F.sum("_d").over(w))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.config import FunnelConfig
@@ -12,7 +13,6 @@ from stagewise.operators import events as ev
 from stagewise.operators import snapshots as snap
 from stagewise.operators.profile import CORE_DETAIL_COLUMNS, candidate_profile
 from stagewise.operators.temporal import with_next_date
-from stagewise.session import work_dir
 from stagewise.sources.tables import Tables
 
 
@@ -75,11 +75,12 @@ class Funnel:
     def activities(self) -> DataFrame:
         """One row per activity id with the columns the event log uses.
 
-        The event log reads it three times; it is reduced once and checkpointed
-        to the shared checkpoint folder instead of shuffled once per use.
+        The event log reads it three times; it is kept (memory, then disk) so
+        the reduction runs once per job instead of once per use. Lost blocks
+        are recomputed from lineage.
         """
-        work_dir(self.spark)
-        return self.activities_with(*self.EVENT_ACTIVITY_COLUMNS).checkpoint()
+        return self.activities_with(*self.EVENT_ACTIVITY_COLUMNS).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def all_activities(self) -> DataFrame:
@@ -101,15 +102,16 @@ class Funnel:
     def core(self) -> DataFrame:
         """Profile rows with the columns the event log and reports use.
 
-        Every event branch and the attribute join use it; it is built once and
-        checkpointed (the filters pushed into each branch differ, so the
-        shuffles would not be reused).
+        Every event branch and the attribute join use it, and the filters
+        pushed into each branch differ, so their shuffles would not be reused;
+        it is kept (memory, then disk) so it is built once per job. Lost blocks
+        are recomputed from lineage.
         """
-        work_dir(self.spark)
         return candidate_profile(self.read("candidate_records"), self.read("job_postings"),
                                  self.read("candidate_listing"),
                                  self.read("stage_activities").select("candidate", "stage_name"),
-                                 None, self.cfg, columns=CORE_DETAIL_COLUMNS).checkpoint()
+                                 None, self.cfg, columns=CORE_DETAIL_COLUMNS).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def recorded(self) -> DataFrame:

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from stagewise.functions.funnel import seniority_of_tag
 from stagewise.functions.text import attachment_type, strip_lower
 from stagewise.operators.latest import latest_by
+from stagewise.operators.snapshots import details_current
 from stagewise.plans.common import Funnel, as_date
 
 
-def _details(spark: SparkSession, base: str) -> DataFrame:
-    return Funnel(spark, base).details
+def _details(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Current detail record per id (greatest fetched_at, then updated_at),
+    reducing only ``columns`` so that wide text stays out of the shuffle.
+    Ties beyond the two times are replays of one fetch."""
+    if not columns:
+        return Funnel(spark, base).details
+    return details_current(Funnel(spark, base).read("candidate_records"),
+                           tuple(dict.fromkeys(["id", *columns])))
 
 
 def _reason() -> F.Column:
@@ -22,7 +29,8 @@ def _reason() -> F.Column:
 
 
 def disqualification_reasons(spark: SparkSession, base: str) -> DataFrame:
-    kept = _details(spark, base).where(F.col("disqualified") == F.lit(True))
+    kept = _details(spark, base, "disqualified", "disqualification_reason").where(
+        F.col("disqualified") == F.lit(True))
     per = kept.groupBy(_reason().alias("reason")).agg(F.count(F.lit(1)).alias("candidates"))
     total = kept.agg(F.count(F.lit(1)).alias("_total"))
     from stagewise.plans.reports import _with_total
@@ -32,7 +40,8 @@ def disqualification_reasons(spark: SparkSession, base: str) -> DataFrame:
 
 
 def disqualification_timing(spark: SparkSession, base: str) -> DataFrame:
-    kept = _details(spark, base).where((F.col("disqualified") == F.lit(True))
+    kept = _details(spark, base, "disqualified", "disqualification_reason", "created_at",
+                    "disqualified_at").where((F.col("disqualified") == F.lit(True))
                                        & F.col("created_at").isNotNull()
                                        & F.col("disqualified_at").isNotNull())
     days = (F.unix_micros("disqualified_at") - F.unix_micros("created_at")) / F.lit(86400e6)
@@ -42,7 +51,7 @@ def disqualification_timing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_candidates_by_email(spark: SparkSession, base: str) -> DataFrame:
-    d = _details(spark, base).select("id", strip_lower("email").alias("email_key"))
+    d = _details(spark, base, "email").select("id", strip_lower("email").alias("email_key"))
     d = d.where(F.col("email_key").isNotNull() & (F.col("email_key") != "")).distinct()
     per = d.groupBy("email_key").agg(F.count(F.lit(1)).alias("_n"),
                                      F.array_sort(F.collect_list("id")).alias("ids"))
@@ -51,7 +60,7 @@ def duplicate_candidates_by_email(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_vocabulary(spark: SparkSession, base: str) -> DataFrame:
-    d = _details(spark, base).select("id", F.explode("tags").alias("tag"))
+    d = _details(spark, base, "tags").select("id", F.explode("tags").alias("tag"))
     d = d.where(F.col("tag").isNotNull()).distinct()
     per = d.groupBy("tag").agg(F.count(F.lit(1)).alias("candidates"))
     return per.select("tag", "candidates", seniority_of_tag("tag").alias("seniority"),
@@ -59,13 +68,14 @@ def tag_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def experience_entries_flat(spark: SparkSession, base: str) -> DataFrame:
-    d = _details(spark, base).select("id", F.posexplode("experience_entries").alias("pos", "e"))
+    d = _details(spark, base, "experience_entries").select(
+        "id", F.posexplode("experience_entries").alias("pos", "e"))
     return d.select("id", F.col("pos").cast("int").alias("position"), "e.company", "e.title",
                     "e.industry", "e.start_date", "e.end_date", "e.current")
 
 
 def screening_answers_flat(spark: SparkSession, base: str) -> DataFrame:
-    d = _details(spark, base).select("id", F.posexplode("answers").alias("pos", "a"))
+    d = _details(spark, base, "answers").select("id", F.posexplode("answers").alias("pos", "a"))
     choices = F.coalesce(F.transform(F.col("a.answer.choices"), lambda c: c["body"]),
                          F.array().cast("array<string>"))
     return d.select("id", F.col("pos").cast("int").alias("position"),
@@ -75,7 +85,7 @@ def screening_answers_flat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def screening_answer_distribution(spark: SparkSession, base: str) -> DataFrame:
-    d = _details(spark, base).select("id", F.explode("answers").alias("a"))
+    d = _details(spark, base, "answers").select("id", F.explode("answers").alias("a"))
     texts = F.when(F.col("a.answer.body").isNotNull(), F.array(F.col("a.answer.body"))).otherwise(
         F.coalesce(F.transform(F.col("a.answer.choices"), lambda c: c["body"]),
                    F.array().cast("array<string>")))
@@ -86,7 +96,7 @@ def screening_answer_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def skills_frequency(spark: SparkSession, base: str) -> DataFrame:
-    d = _details(spark, base).select("id", F.explode("skills").alias("s"))
+    d = _details(spark, base, "skills").select("id", F.explode("skills").alias("s"))
     s = d.select("id", strip_lower(F.col("s.name")).alias("skill"))
     s = s.where(F.col("skill").isNotNull() & (F.col("skill") != "")).distinct()
     return s.groupBy("skill").agg(F.count(F.lit(1)).alias("candidates"))
@@ -100,7 +110,8 @@ def experience_coverage(spark: SparkSession, base: str, as_of=None) -> DataFrame
     materialised.
     """
     day = F.lit(as_date(as_of)).cast("date")
-    e = _details(spark, base).select("id", F.explode("experience_entries").alias("e"))
+    e = _details(spark, base, "experience_entries").select(
+        "id", F.explode("experience_entries").alias("e"))
     end = F.when((F.col("e.current") == F.lit(True)) | F.col("e.end_date").isNull(), day
                  ).otherwise(F.col("e.end_date"))
     r = (e.select("id", F.col("e.start_date").alias("s"), end.alias("t"))
@@ -123,12 +134,14 @@ def resume_routes(details: DataFrame) -> DataFrame:
 
 
 def resume_type_routing(spark: SparkSession, base: str) -> DataFrame:
-    return resume_routes(_details(spark, base)).select("id", "resume_url", "ext")
+    return resume_routes(_details(spark, base, "resume_url")).select("id", "resume_url", "ext")
 
 
 def resume_backlog(spark: SparkSession, base: str) -> DataFrame:
     f = Funnel(spark, base)
-    routes = resume_routes(f.details).select("id", "ext", "resume_url", "updated_at")
+    routes = resume_routes(details_current(f.read("candidate_records"),
+                                           ("id", "resume_url", "updated_at"))).select(
+        "id", "ext", "resume_url", "updated_at")
     texts = f.read("resume_texts").where(F.length("resume") > 0).select(
         F.col("id").alias("_tid"))
     files = f.read("resume_files").select(F.col("id").alias("_fid"))
@@ -158,13 +171,12 @@ def candidate_identity_clusters(spark: SparkSession, base: str
     from stagewise.operators.graph import connected_components
     from stagewise.session import work_dir
 
-    d = _details(spark, base)
+    d = _details(spark, base, "email", "phone")
     email = strip_lower("email")
     digits = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
-    keys = (d.select("id", F.concat(F.lit("e:"), email).alias("key"))
-            .where(F.length(email) > 0)
-            .unionByName(d.select("id", F.concat(F.lit("p:"), digits).alias("key"))
-                         .where(F.length(digits) >= 8)))
+    both = F.array(F.when(F.length(email) > 0, F.concat(F.lit("e:"), email)),
+                   F.when(F.length(digits) >= 8, F.concat(F.lit("p:"), digits)))
+    keys = (d.select("id", F.explode(both).alias("key")).where(F.col("key").isNotNull()))
     work_dir(spark)
     comp = connected_components(keys.distinct())
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -166,11 +166,12 @@ def weekly_cumulative_flow_by_job(spark: SparkSession, base: str, as_of=None,
     last = F.least(F.date_sub(F.col("max_date"), 1), day)
     iv = iv.withColumn("_last", last).where(F.col("date") <= F.col("_last"))
     first_sunday = F.next_day(F.date_sub(F.col("date"), 1), "Sun")
-    sundays = (iv.where(first_sunday <= F.col("_last"))
-               .withColumn("day", F.explode(F.sequence(first_sunday, F.col("_last"),
-                                                       F.expr("INTERVAL 7 DAYS")))))
-    closing = iv.where((F.col("_last") == day) & (F.dayofweek(day) != 1)).withColumn("day", day)
-    snaps = sundays.unionByName(closing)
+    sundays = F.when(first_sunday <= F.col("_last"),
+                     F.sequence(first_sunday, F.col("_last"), F.expr("INTERVAL 7 DAYS"))
+                     ).otherwise(F.array().cast("array<date>"))
+    closing = F.when((F.col("_last") == day) & (F.dayofweek(day) != 1), F.array(day)).otherwise(
+        F.array().cast("array<date>"))
+    snaps = iv.withColumn("day", F.explode(F.concat(sundays, closing)))
     out = (snaps.groupBy(week_start("day").alias("week"), "job_shortcode", "stage")
            .agg(F.count(F.lit(1)).alias("candidates")))
     return out.select("week", "job_shortcode", "stage",

@@ -54,17 +54,13 @@ def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
         F.transform(runs, lambda s: F.xxhash64(s)))).alias("shingles"))
 
 
-def _seeded_hash(seed: int):
-    """One-argument lambda (a two-argument one would receive the array index)."""
-    return lambda s: F.xxhash64(F.lit(seed), s)
-
-
 def resume_near_duplicates(spark: SparkSession, base: str, threshold: float = 0.5,
                            bands: int = 40, rows: int = 4) -> DataFrame:
     """Pairs of candidates whose résumé shingle sets have Jaccard >= threshold.
 
     Identical shingle sets are grouped first; MinHash signatures (bands x rows
-    seeded hashes, JVM-side) of the distinct sets are cut into bands, sets
+    seeded hashes, each a plain ``min`` aggregate over the exploded shingles,
+    combined map-side) of the distinct sets are cut into bands, sets
     sharing a band bucket become candidate pairs, and each candidate pair is
     verified with its exact Jaccard. With 40 bands of 4 rows a pair at 0.7 is
     missed with probability about 2e-5.
@@ -74,8 +70,10 @@ def resume_near_duplicates(spark: SparkSession, base: str, threshold: float = 0.
     groups = sets.groupBy("set_key").agg(F.first("shingles").alias("shingles"),
                                          F.collect_set("id").alias("ids")).checkpoint()
     k = bands * rows
-    sig = groups.select("set_key", F.array(*[
-        F.array_min(F.transform("shingles", _seeded_hash(i))) for i in range(k)]).alias("sig"))
+    flat = groups.select("set_key", F.explode("shingles").alias("s"))
+    sig = flat.groupBy("set_key").agg(*[F.min(F.xxhash64(F.lit(i), F.col("s"))).alias(f"h{i}")
+                                        for i in range(k)])
+    sig = sig.select("set_key", F.array(*[F.col(f"h{i}") for i in range(k)]).alias("sig"))
     buckets = sig.select("set_key", F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)]))
         .alias("band", "bucket"))
