@@ -7,6 +7,7 @@ report's grouping keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,11 +70,14 @@ def weekly_stage_entries(spark: SparkSession, base: str, dept: str | None = None
 
 def stage_reach_by_job(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
     flow = Funnel(spark, base, dept).flow.select("job_shortcode", "stage_order", "candidate_id")
-    reach = (flow.groupBy("job_shortcode", "stage_order")
-             .agg(F.countDistinct("candidate_id").alias("candidates")))
-    per_job = (flow.groupBy("job_shortcode")
-               .agg(F.countDistinct("candidate_id").alias("_job_candidates"))
-               .withColumnRenamed("job_shortcode", "_j"))
+    # one pass over the flow: each (job, candidate) with the stage orders it reached
+    per_cand = (flow.groupBy("job_shortcode", "candidate_id")
+                .agg(F.collect_set("stage_order").alias("_orders"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    reach = (per_cand.select("job_shortcode", F.explode("_orders").alias("stage_order"))
+             .groupBy("job_shortcode", "stage_order").agg(F.count(F.lit(1)).alias("candidates")))
+    per_job = (per_cand.groupBy(F.col("job_shortcode").alias("_j"))
+               .agg(F.count(F.lit(1)).alias("_job_candidates")))
     joined = reach.join(per_job, reach["job_shortcode"].eqNullSafe(per_job["_j"]), "left")
     return joined.select("job_shortcode", "stage_order", "candidates",
                          (F.col("candidates") / F.col("_job_candidates")).alias("share"))
