@@ -42,9 +42,12 @@ DETAIL_ARRAYS = ("tags", "experience_entries", "skills", "education_entries",
                  "social_profiles", "answers")
 
 
+JOB_COLUMNS = ("shortcode", "title", "department", "state", "created_at", "snapshot_id")
+
+
 def jobs_current(job_postings: DataFrame) -> DataFrame:
     """One row per shortcode, from its greatest snapshot_id."""
-    cols = ["shortcode", "title", "department", "state", "created_at", "snapshot_id"]
+    cols = list(JOB_COLUMNS)
     out = latest_by(job_postings.select(*cols), ["shortcode"], ["snapshot_id"])
     return out.select(*cols)
 
@@ -56,7 +59,11 @@ def listing_latest(candidate_listing: DataFrame) -> DataFrame:
 
 def listing_current(candidate_listing: DataFrame) -> DataFrame:
     """Current candidate list with the job flattened and hire text parsed."""
-    cur = listing_latest(candidate_listing)
+    return flatten_listing(listing_latest(candidate_listing))
+
+
+def flatten_listing(cur: DataFrame) -> DataFrame:
+    """List rows (one per id) with the job flattened and hire text parsed."""
     return cur.select(
         "id", "name",
         F.col("job.title").alias("job_title"), F.col("job.shortcode").alias("job_shortcode"),

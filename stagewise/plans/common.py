@@ -34,11 +34,15 @@ class Funnel:
     """The funnel's DataFrames over one folder of landed tables, built lazily."""
 
     def __init__(self, spark: SparkSession, base: str, dept: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, reduced: bool = False):
+        """``frames`` replace landed tables by name; with ``reduced`` they already
+        hold one row per key (jobs, candidates, activities), so the reduction
+        shuffles are skipped."""
         self.spark = spark
         self.tables = Tables(spark, base)
         self.cfg = FunnelConfig(dept=dept) if dept else FunnelConfig()
         self.frames = dict(frames or {})
+        self.reduced = reduced
 
     def read(self, name: str) -> DataFrame:
         """A landed table, or the frame given for it (e.g. an already reduced copy)."""
@@ -48,10 +52,14 @@ class Funnel:
 
     @cached_property
     def jobs(self) -> DataFrame:
+        if self.reduced:
+            return self.read("job_postings").select(*snap.JOB_COLUMNS)
         return snap.jobs_current(self.read("job_postings"))
 
     @cached_property
     def listing(self) -> DataFrame:
+        if self.reduced:
+            return snap.flatten_listing(self.read("candidate_listing"))
         return snap.listing_current(self.read("candidate_listing"))
 
     # Activity columns the stage-event log needs (no message body or recruiter).
@@ -69,6 +77,8 @@ class Funnel:
         last = max(raw.columns.index(c) for c in columns)
         keep = [c for c in raw.columns[:last + 1] if c != "body" or "body" in columns]
         cols = list(dict.fromkeys(["id", *keep, "snapshot_id"]))
+        if self.reduced:
+            return raw.select(*cols)
         return snap.activities_latest(raw.select(*cols))
 
     @cached_property
