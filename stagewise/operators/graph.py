@@ -1,4 +1,4 @@
-"""Connected components of an id-key bipartite graph by min-label propagation."""
+"""Connected components of links and of ids that share keys."""
 
 from __future__ import annotations
 
@@ -6,30 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key",
-                         max_rounds: int = 200) -> DataFrame:
-    """Label each id with the smallest id reachable through shared keys.
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first())
+
 
-    Each round is two aggregations and two joins: keys take the least label of
-    their ids, then ids the least label of their keys. Labels are checkpointed
-    every round (to the session's checkpoint folder), which cuts lineage and
-    lets a lost executor resume from the last round; the driver only sees
-    whether any label changed. Per-key minimums combine map-side, so a key
-    shared by a huge number of ids never lands whole in one task.
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """The least node (`component`) that each linked `node` can reach.
+
+    Two steps alternate until nothing changes: every node hands its least
+    neighbour to its greater neighbours, then to its smaller ones. A chain of n
+    links takes about log n rounds. Minimums combine before the shuffle and joins
+    with a hub are ones that Spark can split, so no node's neighbours meet in one
+    task. Rows with a null end are ignored; a node linked only to itself is its
+    own component.
     """
-    e = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).checkpoint()
-    labels = e.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = e.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        best = e.join(key_min, "key").groupBy("id").agg(F.min("klabel").alias("nlabel"))
-        step = labels.join(best, "id", "left").select(
-            "id", "label",
-            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("next"))
-        step = step.checkpoint()
-        moved = step.where(F.col("next") != F.col("label")).limit(1).count()
-        labels = step.select("id", F.col("next").alias("label"))
-        if moved == 0:
+    pairs = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
+    nodes = pairs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    edges = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.checkpoint()
+    seen = _fingerprint(edges)
+    while seen[0]:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        near = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = near.union(least).distinct().checkpoint()
+        now = _fingerprint(edges)
+        if now == seen:
             break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    return labels.select(F.col("id").alias(id_col), F.col("label").alias("cluster_id"))
+        seen = now
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return nodes.union(stars).union(centres).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key") -> DataFrame:
+    """Label each id with the smallest id reachable through shared keys.
+
+    Each id is linked to the least id of its key, so a key shared by many ids
+    gives one link per id, not one per pair.
+    """
+    e = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key"))
+    least = e.groupBy("key").agg(F.min("id").alias("first"))
+    found = link_components(e.join(least, "key"), "id", "first")
+    return found.select(F.col("node").alias(id_col), F.col("component").alias("cluster_id"))
