@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.llm.bpe import decode_ids, encode_texts
+from stagewise.llm.line_dedup import repeated_lines
+from stagewise.llm.near_dedup import near_classes
 from stagewise.llm.nearest import top_k, whole_vectors
 from stagewise.llm.packing import pack_documents
 from stagewise.llm.quality_rules import quality_report
@@ -49,3 +51,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 embeddings most like each one whose id is divisible by 100."""
     vectors = whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return near_classes(documents(spark, folder)).select("doc_id", "class_id", "class_size")
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that an earlier one has, but for one edit at most."""
+    return repeated_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_links", "repeated")
