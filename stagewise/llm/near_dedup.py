@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.arrays import BASE, Texts, chunks, mixed, windows
+from stagewise.llm.numbering import few
 from stagewise.operators.graph import link_components
 
 LAST = np.uint64((1 << 64) - 1)
@@ -121,7 +122,7 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     pairs = shared.join(centres, "k").select("blob", F.explode(F.array("most", "drawn")).alias("other")).where(
         "blob != other").select(F.least("blob", "other").alias("a"), F.greatest("blob", "other").alias("b")).distinct().checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("blob")).distinct().checkpoint()
-    needed = F.broadcast(needed) if needed.limit(small + 1).count() <= small else needed
+    needed = few(needed, small)
     texts = whole.select("blob", "_text").join(needed, "blob", "left_semi").dropDuplicates(["blob"])
     both = pairs.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b")
     links = both.where(F.arrow_udf(similar, "double")("_a", "_b") >= least).select("a", "b")
@@ -138,7 +139,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", small: in
     stays = classes.groupBy("component").agg(F.min(F.struct(F.col(key).alias("key"), F.col("blob"))).alias("stays"))
     marked = classes.select(F.col("blob").alias("_blob"), "component").distinct().join(stays, "component").select("_blob", "stays")
     marked = marked.checkpoint()
-    marked = F.broadcast(marked) if marked.limit(small + 1).count() <= small else marked
+    marked = few(marked, small)
     own = docs.withColumn("_own", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
     joined = own.join(marked, F.col("_own") == F.col("_blob"), "left")
     alone = joined.where(F.col("stays").isNull()).select(*docs.columns)

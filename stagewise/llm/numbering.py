@@ -1,4 +1,4 @@
-"""Gapless numbers within groups of any size."""
+"""Gapless numbers within groups of any size, and joins with few rows."""
 
 from __future__ import annotations
 
@@ -21,3 +21,8 @@ def numbered(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     own = Window.partitionBy(*keys, "_part").orderBy("_at")
     return (placed.withColumn("_own", F.row_number().over(own) - 1).join(starts, [*keys, "_part"])
             .withColumn(name, F.col("_start") + F.col("_own")).drop("_part", "_at", "_start", "_own"))
+
+
+def few(rows: DataFrame, most: int) -> DataFrame:
+    """Checkpointed narrow rows as a side to join: broadcast if they are counted to be at most `most`, else left to Spark."""
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows

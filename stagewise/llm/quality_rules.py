@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.arrays import Texts, chunks, mixed, windows
+from stagewise.llm.numbering import few
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -82,8 +83,8 @@ def judged(ruled: DataFrame, host: str = "source", most: float = 0.6, small: int
     Rejected hosts are broadcast if they are counted to be few; else Spark joins
     and splits large hosts itself.
     """
-    bad = host_verdicts(ruled, host, most).where("rejected").select(F.col(host).alias("_host"), F.lit(True).alias("_bad"))
-    bad = F.broadcast(bad) if bad.limit(small + 1).count() <= small else bad
+    bad = host_verdicts(ruled, host, most).where("rejected").select(F.col(host).alias("_host"), F.lit(True).alias("_bad")).checkpoint()
+    bad = few(bad, small)
     return ruled.join(bad, ruled[host] == bad["_host"], "left").withColumn(
         "kept", ~F.col("_rules.base_failed") & F.col("_bad").isNull()).drop("_host", "_bad")
 

@@ -10,6 +10,7 @@ from stagewise.llm.line_dedup import repeated_lines
 from stagewise.llm.near_dedup import near_classes
 from stagewise.llm.nearest import top_k, whole_vectors
 from stagewise.llm.packing import pack_documents
+from stagewise.llm.quality_model import learn, scored
 from stagewise.llm.quality_rules import quality_report
 from stagewise.llm.secret_scan import secret_report
 from stagewise.llm.sharding import shard_rows
@@ -61,3 +62,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each document that an earlier one has, but for one edit at most."""
     return repeated_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_links", "repeated")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labels."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    docs = documents(spark, folder)
+    model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
+    return scored(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                      (F.col("score") >= 0.3).cast("int").alias("predicted"))

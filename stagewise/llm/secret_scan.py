@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagewise.llm.numbering import few
 from stagewise.session import run_dir
 
 
@@ -127,7 +128,7 @@ def masked(text: Column, found: Column) -> Column:
 def mask_secrets(docs: DataFrame, text: str = "text", small: int = 100_000) -> DataFrame:
     """The documents with their secrets masked; all rows and columns stay."""
     found = scan(docs, text=text).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).checkpoint()
-    found = F.broadcast(found) if found.limit(small + 1).count() <= small else found
+    found = few(found, small)
     clean = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked(F.col(text), F.col("_spans")))
     return docs.withColumn("_own", blob(text)).join(found, F.col("_own") == F.col("_blob"), "left").withColumn(
         text, clean).select(*docs.columns)
