@@ -14,10 +14,16 @@ from stagewise.llm.quality_model import learn, scored
 from stagewise.llm.quality_rules import quality_report
 from stagewise.llm.secret_scan import secret_report
 from stagewise.llm.sharding import shard_rows
+from stagewise.session import work_dir
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    work_dir(spark)  # the operators write checkpoints
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return table(spark, folder, "documents")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +56,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 embeddings most like each one whose id is divisible by 100."""
-    vectors = whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    vectors = whole_vectors(table(spark, folder, "embeddings"))
     return top_k(vectors, F.col("vec_id") % 100 == 0)
 
 
@@ -68,6 +74,6 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from four fifths of the labels."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     docs = documents(spark, folder)
-    model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
+    model = learn(docs, table(spark, folder, "labels"), ~held_out)
     return scored(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                       (F.col("score") >= 0.3).cast("int").alias("predicted"))
