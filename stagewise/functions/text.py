@@ -61,5 +61,5 @@ def normalise_label(text) -> Column:
 
 def tokens(text) -> Column:
     """Lower-cased maximal letter/digit runs of ``text``, as an array."""
-    parts = F.split(F.lower(_col(text)), TOKEN_SPLIT)
-    return F.filter(parts, lambda x: F.length(x) > 0)
+    parts = F.filter(F.split(_col(text), TOKEN_SPLIT), lambda x: F.length(x) > 0)
+    return F.transform(parts, F.lower)

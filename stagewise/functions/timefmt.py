@@ -40,4 +40,4 @@ def parse_utc_text(text) -> Column:
 def parse_iso_text(text) -> Column:
     """Read API ISO-8601 text (any offset) as a timestamp; unreadable gives null."""
     t = _col(text)
-    return F.when(F.length(F.trim(t)) > 0, F.try_to_timestamp(t)).cast("timestamp")
+    return F.when(t.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(t)).cast("timestamp")

@@ -33,8 +33,9 @@ def batch_names(spark: SparkSession, log: str) -> list[str]:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    return sorted(s.getPath().getName()[len("batch="):] for s in fs.listStatus(path)
-                  if s.getPath().getName().startswith("batch="))
+    names = (s.getPath().getName() for s in fs.listStatus(path))
+    return sorted((n.removeprefix("batch=") for n in names if n.startswith("batch=")),
+                  key=lambda n: (len(n), n))
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:

@@ -124,7 +124,7 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             try:
                 pages = fn(bytes(content))
-            except (UnreadableFile, UnicodeDecodeError) as exc:
+            except Exception as exc:  # one damaged file must not stop the others
                 rows.append((fid, ext, None, None, f"unreadable: {exc}"))
                 continue
             if not pages:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +48,7 @@ def with_next_date(events: DataFrame, entity: str = "candidate_id",
     The events are kept (memory, then disk) because both the group maxima
     and the join read them.
     """
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    events = events.checkpoint()
     key = F.struct(*_null_first_key(order))
     groups = events.groupBy(F.col(entity).alias("_e"), F.col(date).alias("_d")).agg(
         F.max(key).alias("_last"))
@@ -125,7 +124,7 @@ def with_next(events: DataFrame, entity: str, order: Sequence[str], bucket: str,
     ev = events.withColumn("_k", key).withColumn("_in", F.lead(F.lit(1)).over(w_in).isNotNull())
     for c in cols:
         ev = ev.withColumn(prefix + c, F.lead(F.col(c)).over(w_in))
-    ev = ev.persist(StorageLevel.MEMORY_AND_DISK)
+    ev = ev.checkpoint()
     firsts = ev.groupBy(F.col(entity).alias("_e"), F.col(bucket).alias("_b")).agg(
         F.min(F.struct(F.col("_k"), F.struct(*[F.col(c) for c in cols]).alias("_r"))).alias("_f"))
     w = Window.partitionBy("_e").orderBy(F.col("_b").asc_nulls_first())
@@ -147,7 +146,7 @@ def running_count_before(events: DataFrame, entity: str, order: Sequence[str], b
     w_in = Window.partitionBy(entity, bucket).orderBy(*sequence_order(order)).rowsBetween(
         Window.unboundedPreceding, -1)
     ev = events.withColumn("_local", F.coalesce(F.sum(F.col(flag).cast("int")).over(w_in),
-                                                F.lit(0))).persist(StorageLevel.MEMORY_AND_DISK)
+                                                F.lit(0))).checkpoint()
     totals = ev.groupBy(F.col(entity).alias("_e"), F.col(bucket).alias("_b")).agg(
         F.sum(F.col(flag).cast("int")).alias("_t"))
     w = Window.partitionBy("_e").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.config import FunnelConfig
@@ -13,6 +12,7 @@ from stagewise.operators import events as ev
 from stagewise.operators import snapshots as snap
 from stagewise.operators.profile import CORE_DETAIL_COLUMNS, candidate_profile
 from stagewise.operators.temporal import with_next_date
+from stagewise.session import work_dir
 from stagewise.sources.tables import Tables
 
 
@@ -38,6 +38,7 @@ class Funnel:
         """``frames`` replace landed tables by name; with ``reduced`` they already
         hold one row per key (jobs, candidates, activities), so the reduction
         shuffles are skipped."""
+        work_dir(spark)  # shared steps are checkpointed
         self.spark = spark
         self.tables = Tables(spark, base)
         self.cfg = FunnelConfig(dept=dept) if dept else FunnelConfig()
@@ -85,12 +86,10 @@ class Funnel:
     def activities(self) -> DataFrame:
         """One row per activity id with the columns the event log uses.
 
-        The event log reads it three times; it is kept (memory, then disk) so
-        the reduction runs once per job instead of once per use. Lost blocks
-        are recomputed from lineage.
+        The event log reads it three times; it is checkpointed so the
+        reduction runs once per job, and a later job reads the tables anew.
         """
-        return self.activities_with(*self.EVENT_ACTIVITY_COLUMNS).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return self.activities_with(*self.EVENT_ACTIVITY_COLUMNS).checkpoint()
 
     @cached_property
     def all_activities(self) -> DataFrame:
@@ -114,14 +113,13 @@ class Funnel:
 
         Every event branch and the attribute join use it, and the filters
         pushed into each branch differ, so their shuffles would not be reused;
-        it is kept (memory, then disk) so it is built once per job. Lost blocks
-        are recomputed from lineage.
+        it is checkpointed so it is built once per job, and a later job reads
+        the tables anew.
         """
         return candidate_profile(self.read("candidate_records"), self.read("job_postings"),
                                  self.read("candidate_listing"),
                                  self.read("stage_activities").select("candidate", "stage_name"),
-                                 None, self.cfg, columns=CORE_DETAIL_COLUMNS).persist(
-            StorageLevel.MEMORY_AND_DISK)
+                                 None, self.cfg, columns=CORE_DETAIL_COLUMNS).checkpoint()
 
     @cached_property
     def recorded(self) -> DataFrame:

@@ -87,89 +87,12 @@ prof AS (
     AND d.id IN (SELECT id FROM candidate_listing)
 )"""
 
-_EVENTS = """
-recorded AS (
-  SELECT a.candidate.id AS candidate_id, a.job_shortcode, j.title AS job_title,
-         a.stage_name AS stage, a.created_at, a.id AS activity_id
-  FROM acts a JOIN jobs j ON a.job_shortcode = j.shortcode
-  WHERE a.stage_name IS NOT NULL AND j.department = 'ORBITA'
-    AND a.candidate.id IN (SELECT id FROM prof)
-),
-last_staged AS (
-  SELECT a.* FROM acts a
-  JOIN (SELECT candidate.id AS cid, max(created_at) AS m FROM acts
-        WHERE stage_name IS NOT NULL GROUP BY candidate.id) x
-    ON a.candidate.id = x.cid AND a.created_at = x.m
-  WHERE a.stage_name IS NOT NULL
-),
-moved AS (
-  SELECT candidate.id AS cid, max(created_at) AS m FROM acts WHERE action = 'moved'
-  GROUP BY candidate.id
-),
-current_ev AS (
-  SELECT p.id AS candidate_id, p.job.shortcode AS job_shortcode, p.job.title AS job_title,
-         p.stage, CASE WHEN a.id IS NOT NULL THEN m.m ELSE p.created_at END AS created_at,
-         a.id AS activity_id
-  FROM prof p
-  LEFT JOIN last_staged a ON a.candidate.id = p.id
-  LEFT JOIN moved m ON m.cid = p.id
-  WHERE a.id IS NULL OR p.stage <> a.stage_name
-),
-terminal AS (
-  SELECT id AS candidate_id, job.shortcode AS job_shortcode, job.title AS job_title,
-         'Disqualified' AS stage, updated_at + INTERVAL 1 HOUR AS created_at,
-         CAST(NULL AS VARCHAR) AS activity_id
-  FROM prof WHERE disqualified = true
-)"""
-
-_FLOW = """
-events AS (
-  SELECT *, 0 AS branch FROM recorded
-  UNION ALL SELECT *, 1 FROM current_ev
-  UNION ALL SELECT *, 2 FROM terminal
-),
-flow AS (
-  SELECT sha256(CAST(e.branch AS VARCHAR) || ':' || e.candidate_id || ':' || coalesce(e.activity_id, '')) AS uuid,
-         e.candidate_id, p.name AS candidate_name, p.domain, p.referral, p.seniority, l.sourced,
-         p.status, p.make_contact, p.interview, p.proposal,
-         l.created_at AS candidate_created_at, l.updated_at AS candidate_updated_at,
-         l.hired_at_ts AS hired_at, e.job_title, e.job_shortcode, e.stage, e.created_at,
-         CAST(timezone('UTC', e.created_at) AS DATE) AS date,
-         CAST(date_trunc('week', CAST(timezone('UTC', e.created_at) AS DATE)) AS DATE) AS week,
-         CAST(date_trunc('month', CAST(timezone('UTC', e.created_at) AS DATE)) AS DATE) AS month,
-         CAST(CASE e.stage
-           WHEN 'Sourced' THEN 1 WHEN 'Applied' THEN 2 WHEN 'Fazer Contato' THEN 3
-           WHEN 'Mapea' THEN 4 WHEN 'Av.Técnica' THEN 5 WHEN 'Entrevista ORBITA' THEN 6
-           WHEN 'Proposta' THEN 7 WHEN 'Aprovado/Contratado' THEN 8 WHEN 'Disqualified' THEN 9
-           ELSE 10 END AS BIGINT) AS stage_order,
-         CAST(e.branch AS INTEGER) AS branch, e.activity_id
-  FROM events e
-  LEFT JOIN prof p ON p.id = e.candidate_id
-  LEFT JOIN listing_cur l ON l.id = e.candidate_id
-),
-intervals AS (
-  SELECT *, lead(date) OVER (PARTITION BY candidate_id
-                             ORDER BY created_at ASC NULLS FIRST, branch, activity_id ASC NULLS FIRST)
-            AS max_date
-  FROM flow
-),
-spine AS (
-  SELECT CAST(d AS DATE) AS day
-  FROM range((SELECT min(date) FROM intervals)::TIMESTAMP,
-             ({as_of} + 1)::TIMESTAMP, INTERVAL 1 DAY) t(d)
-),
-daily AS (
-  SELECT i.uuid, i.candidate_id, i.job_shortcode, i.stage, i.stage_order, s.day
-  FROM intervals i JOIN spine s ON s.day >= i.date
-  WHERE s.day <= {as_of} AND (i.max_date IS NULL OR s.day < i.max_date)
-)"""
-
 
 def _with(*parts: str) -> str:
     return "WITH " + ",".join(p.strip("\n") for p in parts) + "\n"
 
 
-_ALL = _with(_JOBS, _LISTING, _ACTS, _DETAILS, _PROFILE, _EVENTS, _FLOW).replace("{as_of}", AS_OF)
+_ALL = _with(_JOBS, _LISTING, _ACTS, _DETAILS, _PROFILE).replace("{as_of}", AS_OF)
 
 JOBS_CURRENT = _with(_JOBS) + "SELECT * FROM jobs"
 LISTING_CURRENT = _with(_LISTING) + "SELECT * FROM listing_cur"
@@ -177,11 +100,3 @@ ACTIVITIES_CURRENT = _with(_ACTS) + """SELECT id, action, stage_name, created_at
   candidate.id AS candidate_id, candidate.name AS candidate_name,
   member.id AS member_id, member.name AS member_name, body, job_shortcode, snapshot_id FROM acts"""
 CANDIDATE_PROFILE = _ALL + "SELECT * FROM prof"
-RECORDED_STAGE_EVENTS = _ALL + "SELECT * FROM recorded"
-CURRENT_STAGE_EVENTS = _ALL + "SELECT * FROM current_ev"
-TERMINAL_EVENTS = _ALL + "SELECT * FROM terminal"
-STAGE_FLOW = _ALL + "SELECT * FROM flow"
-STAGE_INTERVALS = _ALL + "SELECT * FROM intervals"
-CUMULATIVE_FLOW = _ALL + "SELECT * FROM daily"
-DAILY_STAGE_COUNTS = _ALL + """SELECT day, stage, any_value(stage_order) AS stage_order,
-  count(*) AS candidates FROM daily GROUP BY day, stage"""

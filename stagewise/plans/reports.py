@@ -7,12 +7,11 @@ report's grouping keys.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.funnel import milestone_of_label, stage_order
-from stagewise.functions.text import normalise_label
+from stagewise.functions.text import normalise_label, strip_edges
 from stagewise.functions.timefmt import month_start, parse_utc_text, utc_date, week_start
 from stagewise.operators import snapshots as snap
 from stagewise.operators.profile import milestones_by_candidate
@@ -73,7 +72,7 @@ def stage_reach_by_job(spark: SparkSession, base: str, dept: str | None = None)
     # one pass over the flow: each (job, candidate) with the stage orders it reached
     per_cand = (flow.groupBy("job_shortcode", "candidate_id")
                 .agg(F.collect_set("stage_order").alias("_orders"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .checkpoint())
     reach = (per_cand.select("job_shortcode", F.explode("_orders").alias("stage_order"))
              .groupBy("job_shortcode", "stage_order").agg(F.count(F.lit(1)).alias("candidates")))
     per_job = (per_cand.groupBy(F.col("job_shortcode").alias("_j"))
@@ -349,7 +348,7 @@ def hired_at_formats(spark: SparkSession, base: str) -> DataFrame:
     t = F.col("hired_at")
     frac = r"(\.\d+)?"
     form = (F.when(t.isNull(), "null")
-            .when(F.trim(t) == "", "empty")
+            .when(strip_edges(t) == "", "empty")
             .when(t.rlike(rf"^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}{frac}Z$"), "iso_z")
             .when(t.rlike(rf"^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}{frac}[+-]\d{{2}}:\d{{2}}$"),
                   "iso_offset")

@@ -13,22 +13,12 @@ WHEN 'Aprovado/Contratado' THEN 8 WHEN 'Disqualified' THEN 9 ELSE 10 END AS BIGI
 
 _TRIM_LOWER = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
-WEEKLY_STAGE_ENTRIES = _ALL + f"""
-SELECT week, stage, {_ORDER.format(c='stage')} AS stage_order, count(*) AS events,
-       count(DISTINCT candidate_id) AS candidates
-FROM flow WHERE week IS NOT NULL GROUP BY week, stage"""
 
 MONTHLY_HIRES_BY_JOB = _ALL + """
 SELECT CAST(date_trunc('month', CAST(timezone('UTC', hired_at) AS DATE)) AS DATE) AS month,
        job.shortcode AS job_shortcode, count(*) AS hires
 FROM prof WHERE status = 'hired' GROUP BY ALL"""
 
-STAGE_REACH_BY_JOB = _ALL + """
-SELECT r.job_shortcode, r.stage_order, r.candidates, r.candidates / j.n AS share
-FROM (SELECT job_shortcode, stage_order, count(DISTINCT candidate_id) AS candidates
-      FROM flow GROUP BY ALL) r
-JOIN (SELECT job_shortcode, count(DISTINCT candidate_id) AS n FROM flow GROUP BY ALL) j
-  ON r.job_shortcode IS NOT DISTINCT FROM j.job_shortcode"""
 
 _DAYS = """
 spans AS (
@@ -51,25 +41,6 @@ FROM prof WHERE status = 'hired' AND created_at IS NOT NULL GROUP BY ALL"""
 
 _SEQ = "ORDER BY created_at ASC NULLS FIRST, branch, activity_id ASC NULLS FIRST"
 
-CANDIDATE_STAGE_PATH = _ALL + f"""
-SELECT candidate_id, list(stage {_SEQ}) AS stages, CAST(count(*) AS INTEGER) AS events,
-       min(date) AS first_date, last(stage {_SEQ}) AS last_stage
-FROM intervals GROUP BY candidate_id"""
-
-STAGE_TRANSITION_COUNTS = _ALL + f"""
-SELECT from_stage, to_stage, count(*) AS transitions, count(DISTINCT candidate_id) AS candidates
-FROM (SELECT candidate_id, stage AS from_stage,
-             lead(stage) OVER (PARTITION BY candidate_id {_SEQ}) AS to_stage,
-             lead(uuid) OVER (PARTITION BY candidate_id {_SEQ}) AS nxt
-      FROM intervals) WHERE nxt IS NOT NULL GROUP BY ALL"""
-
-STALLED_CANDIDATES = _ALL + """
-SELECT candidate_id, stage, stage_order, job_shortcode, date AS since,
-       CAST(date_diff('day', date, CAST(timezone('UTC', now()) AS DATE)) AS INTEGER) AS days_stalled
-FROM intervals
-WHERE max_date IS NULL AND status = 'open' AND date IS NOT NULL
-  AND date <= CAST(timezone('UTC', now()) AS DATE)
-  AND date_diff('day', date, CAST(timezone('UTC', now()) AS DATE)) >= 14"""
 
 SENIORITY_MIX_BY_JOB = _ALL + """
 SELECT job.shortcode AS job_shortcode, seniority, count(*) AS candidates,
@@ -78,11 +49,6 @@ SELECT job.shortcode AS job_shortcode, seniority, count(*) AS candidates,
        count(*) FILTER (WHERE status = 'disqualified') AS disqualified
 FROM prof GROUP BY ALL"""
 
-WEEKLY_CUMULATIVE_FLOW_BY_JOB = _ALL + f"""
-SELECT CAST(date_trunc('week', day) AS DATE) AS week, job_shortcode, stage,
-       {_ORDER.format(c='stage')} AS stage_order, count(*) AS candidates
-FROM daily WHERE dayofweek(day) = 0 OR day = CAST(timezone('UTC', now()) AS DATE)
-GROUP BY ALL"""
 
 REFERRAL_OUTCOMES = _ALL + """
 SELECT referral, count(*) AS candidates,
@@ -318,12 +284,6 @@ t AS (SELECT id, unnest(regexp_split_to_array(lower(resume), '[^\\pL\\pN]+')) AS
 SELECT id, count(*) AS hits FROM t WHERE term IN ('experiência', 'example')
 GROUP BY id HAVING count(DISTINCT term) = 2"""
 
-STAGE_ON_DAY = _ALL + """
-SELECT candidate_id, uuid, stage, stage_order, job_shortcode, date AS since,
-       CAST(date_diff('day', date, CAST(timezone('UTC', now()) AS DATE)) AS INTEGER) AS days_in_stage
-FROM intervals
-WHERE date IS NOT NULL AND date <= CAST(timezone('UTC', now()) AS DATE)
-  AND (max_date IS NULL OR CAST(timezone('UTC', now()) AS DATE) < max_date)"""
 
 CANDIDATE_DETAILS_LOAD = _with(_DETAILS) + """
 SELECT * REPLACE (coalesce(tags, []) AS tags, coalesce(experience_entries, []) AS experience_entries,

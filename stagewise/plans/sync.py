@@ -129,12 +129,13 @@ def candidate_sync(spark: SparkSession, base: str, dept: str | None = None,
     f = Funnel(spark, base, dept)
     state = state or run_dir(spark, "candidate_sync")
     cursors = batch_names(spark, os.path.join(state, "cursor"))
-    batch = len(cursors) + 1
+    batch = int(cursors[-1]) + 1 if cursors else 1
     if cursors:
         cursor = spark.read.parquet(os.path.join(state, "cursor")).where(
             F.col("batch") == int(cursors[-1])).select("cursor_text")
         processed = f.read("sync_progress").select("id", "updated_at").unionByName(
-            spark.read.parquet(os.path.join(state, "progress")).select("id", "updated_at"))
+            spark.read.parquet(os.path.join(state, "progress"))
+            .where(F.col("batch") <= int(cursors[-1])).select("id", "updated_at"))
     else:
         cursor = cursor_text(spark, f.read("sync_cursor"))
         processed = f.read("sync_progress")

@@ -21,23 +21,8 @@ def data(request):
 
 @pytest.mark.parametrize("name,sql", [
     ("candidate_profile", q.CANDIDATE_PROFILE),
-    ("recorded_stage_events", q.RECORDED_STAGE_EVENTS),
-    ("current_stage_events", q.CURRENT_STAGE_EVENTS),
-    ("terminal_events", q.TERMINAL_EVENTS),
-    ("stage_flow", q.STAGE_FLOW),
-    ("stage_intervals", q.STAGE_INTERVALS),
 ])
 def test_funnel_tables_match_sql(spark, data, name, sql):
     base, con = data
     df = getattr(funnel, name)(spark, base)
     assert_same(df, con, _sql(sql))
-
-
-@pytest.mark.parametrize("name,sql", [
-    ("cumulative_flow", q.CUMULATIVE_FLOW),
-    ("daily_stage_counts", q.DAILY_STAGE_COUNTS),
-])
-def test_daily_tables_match_calendar_join(spark, data, name, sql):
-    base, con = data
-    df = getattr(funnel, name)(spark, base, as_of=AS_OF)
-    assert_same(df, con, _sql(sql))

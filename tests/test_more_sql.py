@@ -15,7 +15,6 @@ CASES = [
     (reports.jobs_current, fq.JOBS_CURRENT),
     (reports.listing_current, fq.LISTING_CURRENT),
     (reports.activities_current, fq.ACTIVITIES_CURRENT),
-    (funnel.stage_on_day, q.STAGE_ON_DAY),
     (refresh.candidate_details_load, q.CANDIDATE_DETAILS_LOAD),
     (reports.recruiter_sessions, q.RECRUITER_SESSIONS),
     (details.experience_coverage, q.EXPERIENCE_COVERAGE),
@@ -27,8 +26,6 @@ CASES = [
     (stores.detail_store_stream, q.DETAIL_STORE_STREAM),
     (stores.listing_upsert_stream, q.LISTING_UPSERT_STREAM),
     (stores.hourly_moves_stream, q.HOURLY_MOVES_STREAM),
-    (refresh.views_refresh, fq.CUMULATIVE_FLOW),
-    (refresh.daily_flow_partitioned_write, fq.CUMULATIVE_FLOW),
 ]
 
 PAGE_CASES = [

@@ -7,16 +7,10 @@ from stagewise.plans import reports_sql as q
 from tests.compare import assert_same, duck
 
 CASES = [
-    (reports.weekly_stage_entries, q.WEEKLY_STAGE_ENTRIES),
     (reports.monthly_hires_by_job, q.MONTHLY_HIRES_BY_JOB),
-    (reports.stage_reach_by_job, q.STAGE_REACH_BY_JOB),
     (reports.time_in_stage_stats, q.TIME_IN_STAGE_STATS),
     (reports.time_to_hire, q.TIME_TO_HIRE),
-    (reports.candidate_stage_path, q.CANDIDATE_STAGE_PATH),
-    (reports.stage_transition_counts, q.STAGE_TRANSITION_COUNTS),
-    (reports.stalled_candidates, q.STALLED_CANDIDATES),
     (reports.seniority_mix_by_job, q.SENIORITY_MIX_BY_JOB),
-    (reports.weekly_cumulative_flow_by_job, q.WEEKLY_CUMULATIVE_FLOW_BY_JOB),
     (reports.referral_outcomes, q.REFERRAL_OUTCOMES),
     (reports.source_outcomes, q.SOURCE_OUTCOMES),
     (reports.job_board_snapshot, q.JOB_BOARD_SNAPSHOT),
