@@ -118,7 +118,7 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     weight = shared.groupBy("blob").agg(F.sum("count").alias("weight"))
     centres = shared.join(weight, "blob").groupBy("k").agg(
         F.max(F.struct("weight", "blob"))["blob"].alias("most"),
-        F.min(F.struct(F.xxhash64("blob", "k").alias("draw"), F.col("blob")))["blob"].alias("drawn"))
+        F.min(F.struct(F.xxhash64("blob", "k").alias("draw"), F.col("blob")))["blob"].alias("drawn")).checkpoint()
     pairs = shared.join(centres, "k").select("blob", F.explode(F.array("most", "drawn")).alias("other")).where(
         "blob != other").select(F.least("blob", "other").alias("a"), F.greatest("blob", "other").alias("b")).distinct().checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("blob")).distinct().checkpoint()
@@ -129,7 +129,7 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     found = link_components(links).withColumnRenamed("node", "blob")
     classed = rows.select("key", "blob").join(found, "blob", "left").withColumn(
         "component", F.coalesce("component", "blob")).checkpoint()
-    ids = classed.groupBy("component").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"))
+    ids = classed.groupBy("component").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size")).checkpoint()
     return classed.join(ids, "component").select(F.col("key").alias(key), "blob", "component", "class_id", "class_size")
 
 
