@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.functions.funnel import stage_order
 from stagewise.operators.events import EVENT_COLUMNS
 from stagewise.operators.snapshots import normalise_arrays
-from stagewise.operators.temporal import daily_counts, expand_days
+from stagewise.operators.temporal import daily_counts, expand_days, with_next_date
 from stagewise.plans.common import Funnel, as_date
+from stagewise.session import run_dir
 
 DAILY_COLUMNS = ("uuid", "candidate_id", "job_shortcode", "stage", "stage_order", "day")
 
@@ -35,12 +38,24 @@ def terminal_events(spark: SparkSession, base: str, dept: str | None = None) ->
     return Funnel(spark, base, dept).terminal.select(*EVENT_COLUMNS)
 
 
-def stage_flow(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
-    return Funnel(spark, base, dept).flow
+def written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Writes a new table ``{folder}/{name}`` and reads it back."""
+    path = os.path.join(folder, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
+def stage_flow(spark: SparkSession, base: str, dept: str | None = None, out: str | None = None
+               ) -> DataFrame:
+    """The stage-event log, written as ``stage_flow`` under ``out`` (a new folder by default)."""
+    return written(Funnel(spark, base, dept).flow, out or run_dir(spark, "stages"), "stage_flow")
 
-def stage_intervals(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
-    return Funnel(spark, base, dept).intervals
+
+def stage_intervals(spark: SparkSession, base: str, dept: str | None = None, out: str | None = None
+                    ) -> DataFrame:
+    """The written stage flow with each event's end, written beside it."""
+    out = out or run_dir(spark, "stages")
+    return written(with_next_date(stage_flow(spark, base, dept, out)), out, "stage_intervals")
 
 
 def daily_rows(intervals: DataFrame, as_of) -> DataFrame:
@@ -48,9 +63,11 @@ def daily_rows(intervals: DataFrame, as_of) -> DataFrame:
     return expand_days(intervals, as_date(as_of)).select(*DAILY_COLUMNS)
 
 
-def cumulative_flow(spark: SparkSession, base: str, as_of=None, dept: str | None = None
-                    ) -> DataFrame:
-    return daily_rows(Funnel(spark, base, dept).intervals, as_of)
+def cumulative_flow(spark: SparkSession, base: str, as_of=None, dept: str | None = None,
+                    out: str | None = None) -> DataFrame:
+    """The daily stage table, written beside the stage flow and intervals it is built from."""
+    out = out or run_dir(spark, "stages")
+    return written(daily_rows(stage_intervals(spark, base, dept, out), as_of), out, "daily_stage")
 
 
 def daily_stage_counts(spark: SparkSession, base: str, as_of=None, dept: str | None = None

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from stagewise.config import DEFAULT_PAGE_LIMIT
 from stagewise.functions.timefmt import parse_iso_text
-from stagewise.operators.latest import latest_by
 from stagewise.plans.common import Funnel
 from stagewise.session import work_dir
 from stagewise.sources.api_pages import (
-    DETAIL_PATH,
     chain_records,
+    detail_outcomes,
     is_detail_path,
     triage,
     usable_responses,
@@ -30,20 +29,19 @@ DETAIL_RECORD = ("struct<name:string,stage:string,job:struct<shortcode:string>,"
                  "updated_at:string,tags:array<string>,resume_url:string>")
 
 
-def _triaged(spark: SparkSession, base: str) -> DataFrame:
+def _responses(spark: SparkSession, base: str) -> DataFrame:
     work_dir(spark)
-    return triage(Funnel(spark, base).read("api_pages"))
+    return Funnel(spark, base).read("api_pages")
 
 
 def _collection(spark: SparkSession, base: str, key: str, element: str) -> DataFrame:
-    t = _triaged(spark, base)
     starts = spark.createDataFrame([(key, f"{key}?limit={DEFAULT_PAGE_LIMIT}")], "chain string, path string")
-    return chain_records(starts, t, element)
+    return chain_records(starts, _responses(spark, base), key, element)
 
 
 def api_response_triage(spark: SparkSession, base: str) -> DataFrame:
-    return _triaged(spark, base).select("request_path", "attempt", "fetched_at", "kind",
-                                        "records", "next_path")
+    return triage(_responses(spark, base)).select("request_path", "attempt", "fetched_at", "kind",
+                                                  "records", "next_path")
 
 
 def jobs_from_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -63,14 +61,14 @@ def candidates_from_pages(spark: SparkSession, base: str) -> DataFrame:
 def activities_from_pages(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
     """Activities of each target-department job, stamped with the job's code."""
     f = Funnel(spark, base, dept)
-    t = _triaged(spark, base)
+    pages = _responses(spark, base)
     jobs = f.jobs.where(F.col("department") == F.lit(f.cfg.dept))
     starts = jobs.select(F.col("shortcode").alias("chain"),
                          F.concat(F.lit("jobs/"), F.col("shortcode"),
                                   F.lit(f"/activities?limit={DEFAULT_PAGE_LIMIT}")).alias("path"))
-    requested = t.select(F.col("request_path").alias("path")).distinct()
+    requested = pages.select(F.col("request_path").alias("path")).distinct()
     starts = starts.join(requested, "path", "left_semi")
-    r = chain_records(starts, t, ACTIVITY_ELEMENT)
+    r = chain_records(starts, pages, "activities", ACTIVITY_ELEMENT)
     return r.select(F.col("chain").alias("job_shortcode"), "page_no", "position", "e.id",
                     "e.action", "e.stage_name", parse_iso_text("e.created_at").alias("created_at"),
                     F.col("e.candidate.id").alias("candidate_id"),
@@ -78,36 +76,19 @@ def activities_from_pages(spark: SparkSession, base: str, dept: str | None = Non
 
 
 def candidate_detail_lookup(spark: SparkSession, base: str) -> DataFrame:
-    t = _triaged(spark, base).where(is_detail_path("request_path"))
-    t = t.withColumn("id", F.regexp_extract("request_path", DETAIL_PATH, 1))
-    outcome = t.groupBy("id").agg(
-        F.max(F.when(F.col("kind") == "usable", 2)
-              .when((F.col("kind") == "not_found")
-                    & (F.regexp_replace("body", r"\s", "") == '{"error":"Notfound"}'), 1)
-              .otherwise(0)).alias("_o"))
-    best = latest_by(t.where(F.col("kind") == "usable").select("id", "attempt", "fetched_at", "body"),
-                     ["id"], ["attempt", "fetched_at"])
-    rec = best.select(F.col("id").alias("_bid"),
-                      F.from_json(F.get_json_object("body", "$.candidate"), DETAIL_RECORD).alias("c"))
-    j = outcome.join(rec, outcome["id"] == rec["_bid"], "left")
-    stored = F.col("_o") == 2
-    return j.select(
-        "id",
-        F.when(stored, "stored").when(F.col("_o") == 1, "not_found").otherwise("failed")
-        .alias("outcome"),
-        F.when(stored, F.col("c.name")).alias("name"),
-        F.when(stored, F.col("c.stage")).alias("stage"),
-        F.when(stored, F.col("c.job.shortcode")).alias("job_shortcode"),
-        F.when(stored, parse_iso_text("c.updated_at")).alias("updated_at"),
-        F.when(stored, F.col("c.tags")).alias("tags"),
-        F.when(stored, F.col("c.resume_url")).alias("resume_url"))
+    found = detail_outcomes(_responses(spark, base), DETAIL_RECORD)
+    return found.select("id", "outcome", "record.name", "record.stage",
+                        F.col("record.job.shortcode").alias("job_shortcode"),
+                        parse_iso_text("record.updated_at").alias("updated_at"),
+                        "record.tags", "record.resume_url")
 
 
 def page_chain_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per paged chain: pages followed, records, retries, completeness, last path."""
-    t = _triaged(spark, base).where(~is_detail_path("request_path"))
+    t = triage(_responses(spark, base).where(~is_detail_path("request_path"))).select(
+        "request_path", "attempt", "fetched_at", "kind", "records", "next_path").checkpoint()
     usable = usable_responses(t).checkpoint()
-    targets = usable.where(F.col("next_path").isNotNull()).select(
+    targets = t.where(F.col("next_path").isNotNull()).select(
         F.col("next_path").alias("path")).distinct()
     starts = (t.select(F.col("request_path").alias("path")).distinct()
               .join(targets, "path", "left_anti").withColumn("chain", F.col("path")))

@@ -15,7 +15,7 @@ from stagewise.operators.latest import latest_by
 from stagewise.operators.snapshots import DETAIL_COLUMNS
 from stagewise.plans.common import Funnel
 from stagewise.session import run_dir
-from stagewise.sources.api_pages import DETAIL_PATH, is_detail_path, triage
+from stagewise.sources.api_pages import detail_outcomes
 
 STORE_COLUMNS = ("id", "updated_at", "fetched_at", "stage", "disqualified", "hired_at",
                  "job_shortcode", "versions")
@@ -90,26 +90,6 @@ def changed_candidates(spark: SparkSession, base: str, dept: str | None = None,
 
 # --- detail lookups ------------------------------------------------------------------
 
-def detail_outcomes(api_pages: DataFrame, detail_schema: str) -> DataFrame:
-    """Per requested id: 'stored' with the parsed record, 'not_found' or 'failed'."""
-    t = triage(api_pages).where(is_detail_path("request_path"))
-    t = t.withColumn("id", F.regexp_extract("request_path", DETAIL_PATH, 1))
-    exact_nf = F.regexp_replace("body", r"\s", "") == '{"error":"Notfound"}'
-    per = t.groupBy("id").agg(F.max(F.when(F.col("kind") == "usable", 2)
-                                    .when((F.col("kind") == "not_found") & exact_nf, 1)
-                                    .otherwise(0)).alias("_o"))
-    best = latest_by(t.where(F.col("kind") == "usable")
-                     .select("id", "attempt", "fetched_at", "body"), ["id"],
-                     ["attempt", "fetched_at"])
-    rec = best.select(F.col("id").alias("_bid"), "fetched_at",
-                      F.from_json(F.get_json_object("body", "$.candidate"), detail_schema)
-                      .alias("record"))
-    j = per.join(rec, per["id"] == rec["_bid"], "left")
-    outcome = F.when(F.col("_o") == 2, "stored").when(F.col("_o") == 1, "not_found").otherwise(
-        "failed")
-    return j.select("id", outcome.alias("outcome"), "record", "fetched_at")
-
-
 def _detail_schema(records: DataFrame) -> str:
     return records.select(*DETAIL_COLUMNS).schema.simpleString()
 

@@ -54,46 +54,43 @@ def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
         F.transform(runs, lambda s: F.xxhash64(s)))).alias("shingles"))
 
 
-def resume_near_duplicates(spark: SparkSession, base: str, threshold: float = 0.5,
-                           bands: int = 40, rows: int = 4) -> DataFrame:
-    """Pairs of candidates whose résumé shingle sets have Jaccard >= threshold.
-
-    Identical shingle sets are grouped first; MinHash signatures (bands x rows
-    seeded hashes, each a plain ``min`` aggregate over the exploded shingles,
-    combined map-side) of the distinct sets are cut into bands, sets
-    sharing a band bucket become candidate pairs, and each candidate pair is
-    verified with its exact Jaccard. With 40 bands of 4 rows a pair at 0.7 is
-    missed with probability about 2e-5.
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (ka, kb, similarity) of distinct sets with Jaccard >= threshold, none missed.
+
+    ``sets``: (set_key, shingles). With every set's shingles in one order,
+    rarest first, two sets this similar share one among the first
+    n - ceil(threshold * n) + 1 of each. Only those are joined, so common
+    phrases hardly ever meet; the exact Jaccard then decides.
     """
-    docs = resume_docs(Funnel(spark, base).read("resume_texts"))
-    sets = shingle_sets(docs).withColumn("set_key", F.sha2(F.array_join("shingles", ","), 256))
-    groups = sets.groupBy("set_key").agg(F.first("shingles").alias("shingles"),
-                                         F.collect_set("id").alias("ids")).checkpoint()
-    k = bands * rows
-    flat = groups.select("set_key", F.explode("shingles").alias("s"))
-    sig = flat.groupBy("set_key").agg(*[F.min(F.xxhash64(F.lit(i), F.col("s"))).alias(f"h{i}")
-                                        for i in range(k)])
-    sig = sig.select("set_key", F.array(*[F.col(f"h{i}") for i in range(k)]).alias("sig"))
-    buckets = sig.select("set_key", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)]))
-        .alias("band", "bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.set_key") < F.col("b.set_key")))
-            .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb")).distinct())
-    ga = groups.select(F.col("set_key").alias("ka"), F.col("shingles").alias("sa"),
-                       F.col("ids").alias("ia"))
-    gb = groups.select(F.col("set_key").alias("kb"), F.col("shingles").alias("sb"),
-                       F.col("ids").alias("ib"))
+    size = F.size("shingles")
+    flat = sets.select("set_key", size.alias("n"), F.explode("shingles").alias("s"))
+    counted = flat.join(flat.groupBy("s").agg(F.count(F.lit(1)).alias("sets")), "s")
+    ranked = counted.groupBy("set_key", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "s"))).alias("r"))
+    # the small term keeps a product such as 0.7 * 10 from rounding up to 8
+    first = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1
+    rare = (ranked.select("set_key", "n", F.explode(F.slice("r", F.lit(1), first.cast("int"))).alias("e"))
+            .where("e.sets > 1").select("set_key", "n", "e.s").checkpoint())
+    a, b = rare.toDF("ka", "na", "s"), rare.toDF("kb", "nb", "s")
+    cand = (a.join(b, "s").where((F.col("ka") < F.col("kb"))
+                                 & (F.least("na", "nb") >= F.greatest("na", "nb") * threshold - 1e-9))
+            .select("ka", "kb").distinct())
+    both = cand.join(sets.toDF("ka", "sa"), "ka").join(sets.toDF("kb", "sb"), "kb")
     inter = F.size(F.array_intersect("sa", "sb"))
-    jac = inter / (F.size("sa") + F.size("sb") - inter)
-    scored = (cand.join(ga, "ka").join(gb, "kb").select("ia", "ib", jac.alias("similarity"))
-              .where(F.col("similarity") >= threshold))
-    across = scored.select(F.explode("ia").alias("x"), "ib", "similarity").select(
-        "x", F.explode("ib").alias("y"), "similarity")
-    within = groups.where(F.size("ids") > 1).select(F.explode("ids").alias("x"), "ids").select(
-        "x", F.explode("ids").alias("y"), F.lit(1.0).alias("similarity"))
-    pairs = across.unionByName(within)
-    return pairs.where(F.col("x") != F.col("y")).select(
-        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
-        F.col("similarity").cast("double").alias("similarity")).distinct()
+    return both.select("ka", "kb", (inter / (F.size("sa") + F.size("sb") - inter)).alias("similarity")).where(
+        F.col("similarity") >= threshold)
+
+
+def resume_near_duplicates(spark: SparkSession, base: str, threshold: float = 0.7) -> DataFrame:
+    """All pairs of candidates whose résumé shingle sets have Jaccard >= threshold.
+
+    Equal shingle sets are compared once; their candidates join in afterwards,
+    row by row, so that no task builds the pairs of a whole group.
+    """
+    docs = resume_docs(Funnel(spark, base).read("resume_texts"))
+    keyed = shingle_sets(docs).withColumn("set_key", F.sha2(F.array_join("shingles", ","), 256)).checkpoint()
+    sets = keyed.groupBy("set_key").agg(F.first("shingles").alias("shingles")).checkpoint()
+    a, b = keyed.select("set_key", "id").toDF("ka", "x"), keyed.select("set_key", "id").toDF("kb", "y")
+    across = similar_sets(sets, threshold).join(a, "ka").join(b, "kb").select("x", "y", "similarity")
+    within = a.join(b, F.col("ka") == F.col("kb")).where("x < y").select("x", "y", F.lit(1.0).alias("similarity"))
+    return across.unionByName(within).select(
+        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
