@@ -19,6 +19,7 @@ REQUIRED_COLUMNS = {
     "api_pages": ["request_path", "attempt", "fetched_at", "status_code", "body"],
     "sync_progress": ["id", "updated_at", "outcome", "processed_at", "batch_id"],
     "sync_cursor": ["name", "cursor", "saved_at"],
+    "stage_aliases": ["alias", "stage"],
 }
 
 
