@@ -20,6 +20,7 @@ REQUIRED_COLUMNS = {
     "sync_progress": ["id", "updated_at", "outcome", "processed_at", "batch_id"],
     "sync_cursor": ["name", "cursor", "saved_at"],
     "stage_aliases": ["alias", "stage"],
+    "landed_lines": ["line_id", "collection", "line"],
 }
 
 
