@@ -45,10 +45,16 @@ DETAIL_ARRAYS = ("tags", "experience_entries", "skills", "education_entries",
 JOB_COLUMNS = ("shortcode", "title", "department", "state", "created_at", "snapshot_id")
 
 
+# Rows tied at the greatest snapshot can differ; the greatest values in this order win.
+JOB_ORDER = ("snapshot_id", "created_at", "state", "title", "department")
+ACTIVITY_ORDER = ("snapshot_id", "created_at", "action", "stage_name", "candidate.id", "job_shortcode",
+                  "member.id", "candidate.name", "member.name", "body")
+
+
 def jobs_current(job_postings: DataFrame) -> DataFrame:
     """One row per shortcode, from its greatest snapshot_id."""
     cols = list(JOB_COLUMNS)
-    out = latest_by(job_postings.select(*cols), ["shortcode"], ["snapshot_id"])
+    out = latest_by(job_postings.select(*cols), ["shortcode"], JOB_ORDER)
     return out.select(*cols)
 
 
@@ -74,7 +80,8 @@ def flatten_listing(cur: DataFrame) -> DataFrame:
 
 def activities_latest(stage_activities: DataFrame, columns=None) -> DataFrame:
     """One activity per id, from its greatest snapshot_id (nested structs kept)."""
-    return latest_by(stage_activities, ["id"], ["snapshot_id"], columns=columns)
+    order = [c for c in ACTIVITY_ORDER if c.split(".")[0] in stage_activities.columns]
+    return latest_by(stage_activities, ["id"], order, columns=columns)
 
 
 def activities_current(stage_activities: DataFrame) -> DataFrame:

@@ -68,16 +68,13 @@ class Funnel:
                               "job_shortcode", "snapshot_id")
 
     def activities_with(self, *columns: str) -> DataFrame:
-        """One row per activity id (greatest snapshot) without unneeded wide columns.
+        """One row per activity id (greatest snapshot), without the message body unless asked for.
 
-        Keeps every column in table order up to the last one asked for, except
-        the message body unless asked for, so rows tied on snapshot are broken
-        the same way as on the full row (unless only their bodies differ).
+        The body is the last column that breaks ties, so leaving it out never
+        changes the others.
         """
         raw = self.read("stage_activities")
-        last = max(raw.columns.index(c) for c in columns)
-        keep = [c for c in raw.columns[:last + 1] if c != "body" or "body" in columns]
-        cols = list(dict.fromkeys(["id", *keep, "snapshot_id"]))
+        cols = [c for c in raw.columns if c != "body" or "body" in columns]
         if self.reduced:
             return raw.select(*cols)
         return snap.activities_latest(raw.select(*cols))

@@ -14,8 +14,8 @@ jobs AS (
   SELECT shortcode, title, department, state, created_at, snapshot_id FROM (
     SELECT *, row_number() OVER (
       PARTITION BY shortcode
-      ORDER BY snapshot_id DESC, title DESC NULLS LAST, department DESC NULLS LAST,
-               state DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+      ORDER BY snapshot_id DESC, created_at DESC NULLS LAST, state DESC NULLS LAST,
+               title DESC NULLS LAST, department DESC NULLS LAST) AS rn
     FROM job_postings) WHERE rn = 1
 )"""
 
@@ -49,11 +49,10 @@ acts AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id
-      ORDER BY snapshot_id DESC, action DESC NULLS LAST, stage_name DESC NULLS LAST,
-               created_at DESC NULLS LAST, candidate IS NOT NULL DESC,
-               candidate.id DESC NULLS LAST, candidate.name DESC NULLS LAST,
-               member IS NOT NULL DESC, member.id DESC NULLS LAST, member.name DESC NULLS LAST,
-               body DESC NULLS LAST, job_shortcode DESC NULLS LAST) AS rn
+      ORDER BY snapshot_id DESC, created_at DESC NULLS LAST, action DESC NULLS LAST,
+               stage_name DESC NULLS LAST, candidate.id DESC NULLS LAST, job_shortcode DESC NULLS LAST,
+               member.id DESC NULLS LAST, candidate.name DESC NULLS LAST,
+               member.name DESC NULLS LAST, body DESC NULLS LAST) AS rn
     FROM stage_activities) WHERE rn = 1
 )"""
 
