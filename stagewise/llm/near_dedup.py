@@ -89,14 +89,14 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, least: float = 0.8,
-                 sketches: int = 16, lowest: int = 3, small: int = 500_000) -> DataFrame:
+                 sketches: int = 16, lowest: int = 3, crowd: int = 12, small: int = 500_000) -> DataFrame:
     """One row per document: key, `blob` (digest of its text), `component` and `class_id`, the least key of its class.
 
     Classes are the connected components of pairs with a similarity of `least`;
-    equal texts always share one. In each bucket of equal sketches every text is
-    compared with the one that shares most buckets and with one drawn by hash, so
-    comparisons grow with the documents, not with the pairs of a group. A null
-    text counts as empty.
+    equal texts always share one. Texts with an equal sketch are compared: all
+    with each other where at most `crowd` share it, else each with the one that
+    shares most sketches and with one drawn by hash, so comparisons grow with the
+    documents, not with the pairs of a group. A null text counts as empty.
     """
     def sketch(column: pa.Array) -> pa.Array:
         keys = np.concatenate([order_sketches(t, size, sketches, lowest) for _, _, t in chunks(column)] or [np.zeros((0, sketches))])
@@ -115,12 +115,15 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     rows = whole.select("key", "blob", F.arrow_udf(sketch, "array<bigint>")("_text").alias("keys")).checkpoint()
     spread = rows.dropDuplicates(["blob"]).select("blob", F.explode("keys").alias("k")).where("k != 0")
     shared = spread.join(spread.groupBy("k").count().where("count > 1"), "k").checkpoint()
+    crowded, rest = shared.where(F.col("count") > crowd), shared.where(F.col("count") <= crowd)
     weight = shared.groupBy("blob").agg(F.sum("count").alias("weight"))
-    centres = shared.join(weight, "blob").groupBy("k").agg(
+    centres = crowded.join(weight, "blob").groupBy("k").agg(
         F.max(F.struct("weight", "blob"))["blob"].alias("most"),
         F.min(F.struct(F.xxhash64("blob", "k").alias("draw"), F.col("blob")))["blob"].alias("drawn")).checkpoint()
-    pairs = shared.join(centres, "k").select("blob", F.explode(F.array("most", "drawn")).alias("other")).where(
-        "blob != other").select(F.least("blob", "other").alias("a"), F.greatest("blob", "other").alias("b")).distinct().checkpoint()
+    led = crowded.join(centres, "k").select("blob", F.explode(F.array("most", "drawn")).alias("other"))
+    met = rest.join(rest.select("k", F.col("blob").alias("other")), "k").where("blob < other").select("blob", "other")
+    pairs = led.where("blob != other").union(met).select(
+        F.least("blob", "other").alias("a"), F.greatest("blob", "other").alias("b")).distinct().checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("blob")).distinct().checkpoint()
     needed = few(needed, small)
     texts = whole.select("blob", "_text").join(needed, "blob", "left_semi").dropDuplicates(["blob"])

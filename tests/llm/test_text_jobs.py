@@ -113,6 +113,13 @@ def test_near_duplicates_share_a_class(docs):
     assert near_dedup.keep_one(docs).count() == len(set(classes.values()))
 
 
+def test_small_groups_lose_no_link(spark):
+    """A row of texts of which only neighbours are alike is one class."""
+    words = [f"w{i}" for i in range(240)]
+    frame = spark.createDataFrame([(i, " ".join(words[12 * i : 12 * i + 150])) for i in range(8)], "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_classes(frame).collect()} == {0}
+
+
 @pytest.mark.parametrize("crowd", [0, 1000])
 def test_lines_one_edit_apart_are_linked(spark, crowd):
     base = [prose(i, 6) for i in range(12)]
