@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -26,11 +27,14 @@ ship_by_value(__name__)
 PAGE_SCHEMA = "id string, ext string, page_no int, text string, error string"
 
 _STREAM = re.compile(rb"<<(.*?)>>\s*stream\r?\n(.*?)\r?\nendstream", re.S)
-_SHOW = re.compile(rb"\((.*?)(?<!\\)\)\s*Tj|\[(.*?)\]\s*TJ", re.S)
+_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)\bendobj", re.S)
+# a string or an array of strings that is shown, or a step to the next line
+_STRING = rb"\((?:[^\\()]|\\.)*\)|<[0-9A-Fa-f\s]*>"
+_SHOW = re.compile(rb"((?:" + _STRING + rb")\s*Tj|\[(?:" + _STRING + rb"|[^\]()<>])*\]\s*TJ)|(T\*)", re.S)
 _ESC = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f",
         b"(": b"(", b")": b")", b"\\": b"\\"}
 _W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
-_OLE_MAGIC = bytes.fromhex("d0cf11e0a1b11ae1")
+_OLE_MAGIC, _OLE_END = bytes.fromhex("d0cf11e0a1b11ae1"), 0xFFFFFFFA
 
 
 class UnreadableFile(ValueError):
@@ -57,32 +61,62 @@ def _pdf_string(raw: bytes) -> str:
             continue
         out += c
         i += 1
+    return _decoded(bytes(out))
+
+
+def _decoded(text: bytes) -> str:
     try:
-        return out.decode("utf-8")
+        return text.decode("utf-8")
     except UnicodeDecodeError:
-        return out.decode("latin-1")
+        return text.decode("cp1252", errors="replace")
+
+
+def _page_texts(content: bytes) -> list[bytes]:
+    """Bodies of the content streams of each page, in the order of the page tree."""
+    objects = {int(n): body for n, body in _OBJECT.findall(content)}
+
+    def refs(body: bytes, name: bytes) -> list[int]:
+        found = re.search(rb"/" + name + rb"\s*(\[.*?\]|\d+\s+\d+\s+R)", body, re.S)
+        return [int(n) for n in re.findall(rb"(\d+)\s+\d+\s+R", found.group(1))] if found else []
+
+    root = [n for n, body in objects.items() if b"/Kids" in body and b"/Parent" not in body.partition(b"stream")[0]]
+    pages, waiting, seen = [], root[-1:], set()
+    while waiting:
+        number = waiting.pop(0)
+        if number in seen:
+            continue
+        seen.add(number)
+        body = objects.get(number, b"")
+        kids = refs(body, b"Kids")
+        if kids:
+            waiting = kids + waiting
+        else:
+            pages.append(b"\n".join(objects.get(n, b"") for n in refs(body, b"Contents")))
+    return pages or [b"<<" + head + b">>stream\n" + body + b"\nendstream" for head, body in _STREAM.findall(content)]
+
+
+def _shown(operand: bytes) -> str:
+    parts = re.findall(rb"\(((?:[^\\()]|\\.)*)\)|<([0-9A-Fa-f\s]*)>", operand, re.S)
+    return "".join(_decoded(bytes.fromhex(h.decode() + "0" * (len(b"".join(h.split())) % 2))) if h else _pdf_string(t) for t, h in parts)
 
 
 def pdf_pages(content: bytes) -> list[str]:
     if not content.startswith(b"%PDF-"):
         raise UnreadableFile("not a PDF")
+    if b"%%EOF" not in content[-64:]:
+        raise UnreadableFile("truncated PDF")
     pages = []
-    for head, body in _STREAM.findall(content):
-        if b"FlateDecode" in head:
-            try:
-                body = zlib.decompress(body)
-            except zlib.error as exc:
-                raise UnreadableFile(f"bad stream: {exc}") from exc
+    for page in _page_texts(content):
         parts = []
-        for tj, tarr in _SHOW.findall(body):
-            if tj:
-                parts.append(_pdf_string(tj))
-            else:
-                parts.extend(_pdf_string(s) for s in re.findall(rb"\((.*?)(?<!\\)\)", tarr, re.S))
+        for head, body in _STREAM.findall(page):
+            if b"FlateDecode" in head:
+                try:
+                    body = zlib.decompress(body)
+                except zlib.error as exc:
+                    raise UnreadableFile(f"bad stream: {exc}") from exc
+            parts.extend("\n" if line else _shown(operand) for operand, line in _SHOW.findall(body))
         if parts:
             pages.append("".join(parts))
-    if b"%%EOF" not in content[-64:]:
-        raise UnreadableFile("truncated PDF")
     return pages
 
 
@@ -97,10 +131,60 @@ def docx_pages(content: bytes) -> list[str]:
     return ["\n".join(paras)]
 
 
+def _ole_streams(content: bytes) -> dict[str, bytes]:
+    """Streams of a compound file by name; those too short for sectors of their own are left out."""
+    size = 1 << struct.unpack_from("<H", content, 30)[0]
+
+    def sector(n: int) -> bytes:
+        if (n + 2) * size > len(content):
+            raise UnreadableFile("truncated DOC")
+        return content[(n + 1) * size : (n + 2) * size]
+
+    tables = [n for n in struct.unpack_from("<109I", content, 76) if n < _OLE_END]
+    following = [n for table in tables for n in struct.unpack(f"<{size // 4}I", sector(table))]
+
+    def chain(n: int) -> bytes:
+        out = []
+        while n < _OLE_END and len(out) <= len(following):
+            out.append(sector(n))
+            n = following[n]
+        return b"".join(out)
+
+    entries, streams = chain(struct.unpack_from("<I", content, 48)[0]), {}
+    for at in range(0, len(entries), 128):
+        length, kind = struct.unpack_from("<HB", entries, at + 64)
+        first, total = struct.unpack_from("<II", entries, at + 116)
+        if kind == 2 and total >= struct.unpack_from("<I", content, 56)[0]:
+            streams[entries[at : at + length - 2].decode("utf-16-le")] = chain(first)[:total]
+    return streams
+
+
+def _word_text(streams: dict[str, bytes]) -> str:
+    """The pieces of a Word document in reading order, each in its own encoding."""
+    main = streams["WordDocument"]
+    table = streams["1Table" if struct.unpack_from("<H", main, 10)[0] & 0x200 else "0Table"]
+    at, _ = struct.unpack_from("<II", main, 0x1A2)
+    while table[at] == 1:  # formatting that comes before the list of pieces
+        at += 3 + struct.unpack_from("<H", table, at + 1)[0]
+    count = (struct.unpack_from("<I", table, at + 1)[0] - 4) // 12
+    starts, out = struct.unpack_from(f"<{count + 1}I", table, at + 5), []
+    for i in range(count):
+        place = struct.unpack_from("<I", table, at + 5 + 4 * (count + 1) + 8 * i + 2)[0]
+        length = starts[i + 1] - starts[i]
+        if place & 0x40000000:
+            begin = (place & 0x3FFFFFFF) // 2
+            out.append(main[begin : begin + length].decode("cp1252", errors="replace"))
+        else:
+            out.append(main[place : place + 2 * length].decode("utf-16-le"))
+    return "".join(out).replace("\r", "\n")
+
+
 def doc_pages(content: bytes) -> list[str]:
-    """Text of a legacy Word file: the UTF-16LE text run after the OLE header."""
+    """Text of a legacy Word file: its pieces, or without a file table the UTF-16LE text after the header."""
     if not content.startswith(_OLE_MAGIC) or len(content) <= 512:
         raise UnreadableFile("not an OLE document")
+    if struct.unpack_from("<H", content, 28)[0] == 0xFFFE:
+        return [_word_text(_ole_streams(content))]
     body = content[512:]
     if len(body) % 2:
         raise UnreadableFile("truncated DOC")
