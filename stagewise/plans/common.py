@@ -111,8 +111,10 @@ class Funnel:
         Every event branch and the attribute join use it, and the filters
         pushed into each branch differ, so their shuffles would not be reused;
         it is checkpointed so it is built once per job, and a later job reads
-        the tables anew.
+        the tables anew. A written profile given as a frame is used as it is.
         """
+        if "candidate_profile" in self.frames:
+            return self.frames["candidate_profile"]
         return candidate_profile(self.read("candidate_records"), self.read("job_postings"),
                                  self.read("candidate_listing"),
                                  self.read("stage_activities").select("candidate", "stage_name"),

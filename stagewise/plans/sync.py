@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from stagewise.config import DEFAULT_BATCH_SIZE, DEFAULT_CURSOR
 from stagewise.functions.text import attachment_type
+from stagewise.functions.timefmt import parse_iso_text
 from stagewise.operators.changelog import batch_names, write_batch
+from stagewise.operators.extract import assemble_text, extract_pages
 from stagewise.operators.latest import latest_by
-from stagewise.operators.snapshots import DETAIL_COLUMNS
+from stagewise.operators.snapshots import DETAIL_COLUMNS, DETAIL_DDL
 from stagewise.plans.common import Funnel
 from stagewise.session import run_dir
 from stagewise.sources.api_pages import detail_outcomes
@@ -90,8 +92,24 @@ def changed_candidates(spark: SparkSession, base: str, dept: str | None = None,
 
 # --- detail lookups ------------------------------------------------------------------
 
-def _detail_schema(records: DataFrame) -> str:
-    return records.select(*DETAIL_COLUMNS).schema.simpleString()
+DETAIL_TIMES = ("hired_at", "created_at", "updated_at", "disqualified_at")
+TEXT_TIMES = DETAIL_DDL.replace(" TIMESTAMP", " STRING")
+
+
+def fetched_records(stored: DataFrame) -> DataFrame:
+    """Detail records (id, record with times as text, fetched_at) as rows of the store; unreadable times are null."""
+    fields = [F.col("id") if c == "id" else parse_iso_text(f"record.{c}").alias(c) if c in DETAIL_TIMES
+              else F.col(f"record.{c}") for c in DETAIL_COLUMNS]
+    return stored.select(*fields, "fetched_at")
+
+
+def downloaded_texts(records: DataFrame, files: DataFrame) -> DataFrame:
+    """(id, resume) of records whose résumé address has a readable newest download."""
+    routed = records.where(attachment_type("resume_url").isNotNull()).select("id", F.col("resume_url").alias("url"))
+    newest = latest_by(files.join(routed, ["id", "url"], "left_semi").select("id", "url", "ext", "content", "fetched_at"),
+                       ["id", "url"], ["fetched_at"])
+    texts = assemble_text(extract_pages(newest))
+    return texts.where(F.col("error").isNull()).select("id", F.col("text").alias("resume"))
 
 
 def candidate_sync(spark: SparkSession, base: str, dept: str | None = None,
@@ -124,7 +142,8 @@ def candidate_sync(spark: SparkSession, base: str, dept: str | None = None,
     if selected.isEmpty():
         return spark.createDataFrame([], "id string, updated_at timestamp, outcome string, "
                                          "new_cursor string")
-    lookups = detail_outcomes(f.read("api_pages"), _detail_schema(f.read("candidate_records")))
+    wanted = selected.select(F.concat(F.lit("candidates/"), "id").alias("request_path"))
+    lookups = detail_outcomes(f.read("api_pages").join(wanted, "request_path", "left_semi"), TEXT_TIMES)
     rows = (selected.join(lookups, "id", "left")
             .select("id", "updated_at", F.coalesce("outcome", F.lit("failed")).alias("outcome"),
                     "record", "fetched_at").checkpoint())
@@ -142,18 +161,9 @@ def candidate_sync(spark: SparkSession, base: str, dept: str | None = None,
               .withColumn("_k", F.lit(1)).join(new_cursor.withColumn("_k", F.lit(1)), "_k")
               .drop("_k"))
     stored = result.where(F.col("outcome") == "stored")
-    records = stored.select("record.*", "fetched_at")
-    write_batch(records, os.path.join(state, "store"), batch)
-    files = latest_by(f.read("resume_files").select("id", "ext", "content", "fetched_at"),
-                      ["id", "ext"], ["fetched_at"])
-    routed = records.where(F.length("resume_url") > 0).select(
-        F.col("id").alias("_rid"), attachment_type("resume_url").alias("_ext"))
-    from stagewise.operators.extract import assemble_text, extract_pages
-
-    texts = assemble_text(extract_pages(files.join(
-        routed, (files["id"] == routed["_rid"]) & (files["ext"] == routed["_ext"]), "left_semi")))
-    write_batch(texts.where(F.col("error").isNull()).select("id", F.col("text").alias("resume")),
-                os.path.join(state, "resumes"), batch)
+    write_batch(fetched_records(stored), os.path.join(state, "store"), batch)
+    written_records = spark.read.parquet(os.path.join(state, "store", f"batch={batch}"))
+    write_batch(downloaded_texts(written_records, f.read("resume_downloads")), os.path.join(state, "resumes"), batch)
     done = result.where(F.col("outcome") != "failed").select(
         "id", "updated_at", "outcome", F.current_timestamp().alias("processed_at"),
         F.lit(batch).cast("bigint").alias("batch_id"))
@@ -164,3 +174,20 @@ def candidate_sync(spark: SparkSession, base: str, dept: str | None = None,
     write_batch(written.select(F.col("new_cursor").alias("cursor_text")).limit(1),
                 os.path.join(state, "cursor"), batch)
     return written.select("id", "updated_at", "outcome", "new_cursor")
+
+
+def synced_stores(spark: SparkSession, base: str, state: str) -> dict[str, DataFrame]:
+    """The detail and résumé stores after the finished syncs in ``state``, under the names of the tables they replace.
+
+    A synced id holds only its last write; all other rows stay as they are.
+    """
+    f, stores = Funnel(spark, base), {}
+    cursors = batch_names(spark, os.path.join(state, "cursor"))
+    for name, log in (("candidate_records", "store"), ("resume_texts", "resumes")):
+        table = f.read(name)
+        if cursors:
+            done = spark.read.parquet(os.path.join(state, log)).where(F.col("batch") <= int(cursors[-1]))
+            last = latest_by(done, ["id"], ["batch"]).select(*table.columns)
+            table = table.join(last.select("id"), "id", "left_anti").select(*table.columns).unionByName(last)
+        stores[name] = table
+    return stores

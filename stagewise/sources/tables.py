@@ -16,6 +16,7 @@ REQUIRED_COLUMNS = {
                          "body", "job_shortcode", "snapshot_id"],
     "resume_texts": ["id", "resume"],
     "resume_files": ["id", "ext", "url", "content", "fetched_at"],
+    "resume_downloads": ["id", "ext", "url", "content", "fetched_at"],
     "api_pages": ["request_path", "attempt", "fetched_at", "status_code", "body"],
     "sync_progress": ["id", "updated_at", "outcome", "processed_at", "batch_id"],
     "sync_cursor": ["name", "cursor", "saved_at"],
