@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from stagewise.llm.numbering import few
 from stagewise.operators.graph import link_components
 
 LAST = np.uint64((1 << 64) - 1)
+SLOTS = 1 << 20
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,15 +90,75 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How often shingles occur in the column `_text`, by the remainder of their hash: SLOTS numbers for any input."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, _, part in chunks(batch.column(0)):
+                seen += np.bincount((shingles(part, size)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], ["slot", "n"])
+
+    found = texts.select("_text").mapInArrow(tally, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int32)
+    counts[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
+    return counts
+
+
+def rarest_shingles(texts: Texts, size: int, least: float, counts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each text its number of shingles, how many of its rarest a longer text must meet, and those a shorter one must.
+
+    Two texts of similarity `least` share so many shingles that one of the
+    shorter text's first `own` is among the longer text's.
+    """
+    labels, owner = shingles(texts, size)
+    labels = labels[np.lexsort((labels, counts[(labels % np.uint64(SLOTS)).astype(np.int64)], owner))]
+    ends = np.searchsorted(owner, np.arange(len(texts.at)))
+    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+        n = end - start
+        own, most = (n - int(np.ceil(n * part - 1e-6)) + 1 for part in (2 * least / (1 + least), least))
+        yield n, min(n, own), labels[start : start + min(n, most)]
+
+
+def rare_pairs(texts: DataFrame, classes: DataFrame, size: int, least: float) -> DataFrame:
+    """All pairs (a, b) of texts in different classes that can have a similarity of `least`.
+
+    `texts` has blob and _text, `classes` has node and component. Shingles that
+    only one class has among its rarest are left out before texts meet.
+    """
+    counts = shingle_counts(texts, size)
+
+    def rarest(column: pa.Array) -> pa.Array:
+        rows = [row for _, _, part in chunks(column) for row in rarest_shingles(part, size, least, counts)]
+        return pa.StructArray.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
+             pa.array([r[2].view(np.int64) for r in rows], pa.list_(pa.int64()))], ["n", "own", "keys"])
+
+    told = texts.select("blob", F.arrow_udf(rarest, "struct<n:int,own:int,keys:array<bigint>>")("_text").alias("r"))
+    told = told.dropDuplicates(["blob"]).join(classes.withColumnRenamed("node", "blob"), "blob", "left")
+    spread = told.select("blob", F.coalesce("component", "blob").alias("c"), "r.n", "r.own", F.posexplode("r.keys").alias("at", "k")).select(
+        "blob", "c", "n", (F.col("at") < F.col("own")).alias("short"), "k").checkpoint()
+    met = spread.groupBy("k").agg(F.min("c").alias("least"), F.max("c").alias("most"), F.max("short").alias("short"))
+    open_keys = spread.join(met.where("short and least < most").select("k"), "k").checkpoint()
+    shorter = open_keys.where("short").select("k", F.col("blob").alias("a"), F.col("c").alias("_c"), F.col("n").alias("_n"))
+    return shorter.join(open_keys, "k").where(
+        (F.col("_c") != F.col("c")) & (F.col("_n") >= least * F.col("n") - 1e-6)
+        & (F.struct("_n", "a") < F.struct(F.col("n"), F.col("blob")))).select(
+        F.least("a", "blob").alias("a"), F.greatest("a", "blob").alias("b")).distinct()
+
+
 def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, least: float = 0.8,
                  sketches: int = 16, lowest: int = 3, crowd: int = 12, small: int = 500_000) -> DataFrame:
     """One row per document: key, `blob` (digest of its text), `component` and `class_id`, the least key of its class.
 
     Classes are the connected components of pairs with a similarity of `least`;
     equal texts always share one. Texts with an equal sketch are compared: all
-    with each other where at most `crowd` share it, else each with the one that
-    shares most sketches and with one drawn by hash, so comparisons grow with the
-    documents, not with the pairs of a group. A null text counts as empty.
+    with each other where at most `crowd` share it. Of more, each first meets the
+    one that shares most sketches and one drawn by hash, which joins the copies of
+    one text without comparing them in pairs; then those still in different
+    classes meet wherever their rarest shingles allow the similarity. A null text
+    counts as empty.
     """
     def sketch(column: pa.Array) -> pa.Array:
         keys = np.concatenate([order_sketches(t, size, sketches, lowest) for _, _, t in chunks(column)] or [np.zeros((0, sketches))])
@@ -112,6 +174,15 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
     whole = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("_text")).withColumn(
         "blob", F.unhex(F.md5("_text")))
+
+    def texts_of(blobs: DataFrame) -> DataFrame:
+        return whole.select("blob", "_text").join(few(blobs.distinct().checkpoint(), small), "blob", "left_semi")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("blob"))).dropDuplicates(["blob"])
+        both = pairs.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b")
+        return both.where(F.arrow_udf(similar, "double")("_a", "_b") >= least).select("a", "b").checkpoint()
+
     rows = whole.select("key", "blob", F.arrow_udf(sketch, "array<bigint>")("_text").alias("keys")).checkpoint()
     spread = rows.dropDuplicates(["blob"]).select("blob", F.explode("keys").alias("k")).where("k != 0")
     shared = spread.join(spread.groupBy("k").count().where("count > 1"), "k").checkpoint()
@@ -122,14 +193,13 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         F.min(F.struct(F.xxhash64("blob", "k").alias("draw"), F.col("blob")))["blob"].alias("drawn")).checkpoint()
     led = crowded.join(centres, "k").select("blob", F.explode(F.array("most", "drawn")).alias("other"))
     met = rest.join(rest.select("k", F.col("blob").alias("other")), "k").where("blob < other").select("blob", "other")
-    pairs = led.where("blob != other").union(met).select(
-        F.least("blob", "other").alias("a"), F.greatest("blob", "other").alias("b")).distinct().checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("blob")).distinct().checkpoint()
-    needed = few(needed, small)
-    texts = whole.select("blob", "_text").join(needed, "blob", "left_semi").dropDuplicates(["blob"])
-    both = pairs.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b")
-    links = both.where(F.arrow_udf(similar, "double")("_a", "_b") >= least).select("a", "b")
-    found = link_components(links).withColumnRenamed("node", "blob")
+    links = alike(led.where("blob != other").union(met).select(
+        F.least("blob", "other").alias("a"), F.greatest("blob", "other").alias("b")).distinct().checkpoint())
+    found = link_components(links).checkpoint()
+    if not crowded.isEmpty():
+        more = alike(rare_pairs(texts_of(crowded.select("blob")), found, size, least).checkpoint())
+        found = link_components(links.union(more)) if not more.isEmpty() else found
+    found = found.withColumnRenamed("node", "blob")
     classed = rows.select("key", "blob").join(found, "blob", "left").withColumn(
         "component", F.coalesce("component", "blob")).checkpoint()
     ids = classed.groupBy("component").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size")).checkpoint()

@@ -120,6 +120,17 @@ def test_small_groups_lose_no_link(spark):
     assert {r.class_id for r in near_dedup.near_classes(frame).collect()} == {0}
 
 
+def test_near_copies_among_texts_with_a_common_passage_are_found(spark):
+    """Each text is the passage and an end of its own, which only its copy shares for the most part."""
+    passage, texts = [f"p{i}" for i in range(350)], []
+    for i in range(60):
+        end = [f"e{i}x{j}" for j in range(55)]
+        texts += [" ".join(passage + end), " ".join(passage + end[:30] + [f"f{i}x{j}" for j in range(25)])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_classes(frame).collect()}
+    assert classes == {i: i - i % 2 for i in range(120)}
+
+
 @pytest.mark.parametrize("crowd", [0, 1000])
 def test_lines_one_edit_apart_are_linked(spark, crowd):
     base = [prose(i, 6) for i in range(12)]
