@@ -77,16 +77,21 @@ def host_verdicts(ruled: DataFrame, host: str = "source", most: float = 0.6) ->
         "rejected", F.col("rate") > most)
 
 
-def judged(ruled: DataFrame, host: str = "source", most: float = 0.6, small: int = 100_000) -> DataFrame:
-    """Adds `kept`: no base rule failed, and the host isn't rejected.
+def judged(ruled: DataFrame, host: str = "source", most: float = 0.6, clear: float = 0.02, small: int = 100_000) -> DataFrame:
+    """Adds `kept`: no base rule failed, the host isn't rejected, and a document that fails another rule has a clear host.
 
-    Rejected hosts are broadcast if they are counted to be few; else Spark joins
-    and splits large hosts itself.
+    A host is clear if its shrunk share of failing documents is at most `clear`: a
+    failure there is taken for an oddity of a good document. Documents without a
+    host have none to clear them. Rejected and clear hosts are broadcast if they
+    are counted to be few; else Spark joins and splits large hosts itself.
     """
-    bad = host_verdicts(ruled, host, most).where("rejected").select(F.col(host).alias("_host"), F.lit(True).alias("_bad")).checkpoint()
-    bad = few(bad, small)
-    return ruled.join(bad, ruled[host] == bad["_host"], "left").withColumn(
-        "kept", ~F.col("_rules.base_failed") & F.col("_bad").isNull()).drop("_host", "_bad")
+    told = host_verdicts(ruled, host, most).withColumn("_clear", F.col("rate") <= clear).where("rejected or _clear").select(
+        F.col(host).alias("_host"), F.col("rejected").alias("_bad"), "_clear").checkpoint()
+    told = few(told, small)
+    spared = F.coalesce("_clear", F.lit(False))
+    return ruled.join(told, ruled[host] == told["_host"], "left").withColumn(
+        "kept", ~F.col("_rules.base_failed") & ~F.coalesce("_bad", F.lit(False)) & (~F.col("_rules.failed") | spared)).drop(
+        "_host", "_bad", "_clear")
 
 
 def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:

@@ -107,6 +107,16 @@ def test_quality_rules_and_hosts(spark, docs):
     assert {r.doc_id for r in kept} == {i for i, _, _ in good}
 
 
+def test_a_failing_document_stays_only_if_its_host_is_clear(spark):
+    signs = " # # # # # # # #"
+    mixed = [(i, prose(i, 50) + signs * (i % 5 == 0), "mixed") for i in range(100)]
+    clear = [(1000 + i, prose(i, 50) + signs * (i == 0), "clear") for i in range(1000)]
+    alone = [(5000, prose(1, 50) + signs, None), (5001, prose(1, 50), None)]
+    frame = spark.createDataFrame(mixed + clear + alone, "doc_id long, text string, source string")
+    gone = {i for i, _, _ in mixed if i % 5 == 0} | {5000}
+    assert {r.doc_id for r in quality_rules.keep_good(frame).collect()} == {i for i, _, _ in mixed + clear + alone} - gone
+
+
 def test_near_duplicates_share_a_class(docs):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs).collect()}
     assert classes[4] == classes[5] == classes[6] == 4 and classes[7] == 7 and classes[0] == classes[1] == 0
