@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.numbering import numbered
+from stagewise.session import run_dir
 
 #: How byte-level vocabularies of this kind split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -143,7 +144,13 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """Where each piece of each document lies, and the checksum of its ids. No documents give no rows."""
-    pieces = token_pieces(docs, tokenizer, capacity, key=key, text=text)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
-    return pack(pieces, capacity)
+    """Each piece of each document with its ids and its place in a sequence. No documents give no rows.
+
+    The pieces of a sequence, in the order of their offsets, are its ids. Places
+    are planned without the ids, which are joined back.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "pieces")
+    token_pieces(docs, tokenizer, capacity, key=key, text=text).withColumn("_id", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    places = pack(pieces.drop("ids").checkpoint(), capacity)
+    return places.join(pieces.select("_id", "ids"), "_id").drop("_id")

@@ -42,8 +42,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token ids in sequences of 2048."""
-    return pack_documents(documents(spark, folder), "$TOKENIZER_DIR/byte_bpe_50k.json")
+    """Where each piece of each document lies in sequences of 2048 token ids, and the checksum of its ids."""
+    packed = pack_documents(documents(spark, folder), "$TOKENIZER_DIR/byte_bpe_50k.json")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

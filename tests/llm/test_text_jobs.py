@@ -75,6 +75,17 @@ def test_packing_is_gapless_and_whole(docs):
     assert len({r.doc_id for r in out}) == docs.select("doc_id").distinct().count()
 
 
+def test_packed_pieces_hold_the_ids_of_their_documents(docs):
+    path, whole = "$TOKENIZER_DIR/byte_bpe_50k.json", docs.where("doc_id != 4")  # 4 occurs twice
+    found = {}
+    for row in sorted(packing.pack_documents(whole, path, 128).collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == row.length and row.start == len(found.setdefault(row.doc_id, []))
+        found[row.doc_id] += ids
+    encoding = packing.byte_encoding(path)
+    assert found == {r.doc_id: [*encoding.encode(r.text or "", allowed_special="all"), 0] for r in whole.collect()}
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_bins_hold_every_item_once(seed):
     draw = random.Random(seed)
