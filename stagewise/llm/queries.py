@@ -67,8 +67,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of each document that an earlier one has, but for one edit at most."""
-    return repeated_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_links", "repeated")
+    """Each document's lines that others have too, but for one edit at most, with their classes."""
+    return repeated_lines(documents(spark, folder))
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,18 @@ def test_lines_one_edit_apart_are_linked(spark, crowd):
     assert found == want and len(want) > 100
 
 
+def test_every_document_has_its_lines_classes(spark):
+    line = "a line that several documents have"
+    texts = [f"{line}\nonly here", f"x\n{line}s", None, " \n", "nothing in common", "twice", "twice"]
+    frame = spark.createDataFrame([(min(i, 5), t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = sorted(line_dedup.repeated_lines(frame).collect(), key=lambda r: r.doc_id)
+    assert [r.doc_id for r in rows] == [0, 1, 2, 3, 4, 5, 5]
+    assert [[c.line_no for c in r.classes] for r in rows] == [[0], [1], [], [], [], [0], [0]]
+    assert rows[0].classes[0].class_id == rows[1].classes[0].class_id != rows[5].classes[0].class_id == rows[6].classes[0].class_id
+    assert [(r.n_lines, r.n_links, r.repeated) for r in rows[:3]] == [(2, 1, []), (2, 1, [1]), (0, 0, [])]
+    assert line_dedup.drop_repeated(frame).count() == 7
+
+
 def test_edit_distance_is_exact():
     draw = random.Random(2)
     for _ in range(2000):
