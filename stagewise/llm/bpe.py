@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,14 +14,47 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+
+# Steps of a tokenizer for which `Words` gives the same ids.
+WORD_STEPS = ["Sequence", "NFC", "Replace", "Lowercase", "Sequence", "Split", "ByteLevel"]
+# The sign that a byte-level vocabulary writes for each byte: printable ones stand for themselves, others for the next free ones.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SIGNS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512), strict=False))
+
+
+class Words(dict):
+    """Ids, as bytes, of texts without white space; each different one is encoded once."""
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 1 << 19, length: int = 64):
+        self.tokenizer, self.most, self.length = tokenizer, most, length
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.ids(word)
+        if len(word) <= self.length:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def ids(self, word: str) -> bytes:
+        low = word.lower()
+        if len(low) == len(word) and "Σ" not in word:  # otherwise lower case depends on a letter's place or adds a sign
+            if word.isalpha() and unicodedata.is_normalized("NFC", word) and unicodedata.is_normalized("NFC", low):
+                if low != word:
+                    return self[low]
+                signs = word if word.isascii() else word.encode().decode("latin-1").translate(SIGNS)
+                return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
+            if word[-1:] in (".", ",", ";", ":", "!", "?") and word[:-1].isalpha():
+                return self[word[:-1]] + self[word[-1]]
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
 
 class Codec:
     """Ids of a tokenizers file, and of text that was encoded in parts."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(os.path.expandvars(path))
         self.tokenizer.no_truncation()
@@ -30,9 +66,14 @@ class Codec:
         for token, i in self.tokenizer.get_vocab().items():
             self.names[i] = token
             self.size[i] = len(token if token in self.special or not suffix else token.removesuffix(suffix))
+        steps = json.loads(self.tokenizer.to_str())
+        found = re.findall(r"'type': '(\w+)'", f"{steps['normalizer']} {steps['pre_tokenizer']}")
+        self.words = Words(self.tokenizer) if found == WORD_STEPS and suffix else None
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        if self.words is None:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """Special tokens are kept."""
@@ -42,9 +83,9 @@ class Codec:
 
     def divisible(self, text: str, at: int) -> bool:
         """Whether the parts on both sides of `at` normalise alone as they do together."""
-        pair = text[at - 1 : at + 1]
-        alone = "".join(unicodedata.normalize("NFC", c) for c in pair)
-        if unicodedata.combining(pair[1]) or unicodedata.normalize("NFC", pair) != alone or "".join(pair.split()) != pair:
+        pair, before, after = text[at - 1 : at + 1], text[max(0, at - 8) : at], text[at : at + 8]
+        alone = "".join(unicodedata.normalize("NFC", part) for part in (before, after))
+        if unicodedata.combining(pair[1]) or unicodedata.normalize("NFC", before + after) != alone or "".join(pair.split()) != pair:
             return False
         return not any(t in text[max(0, at - len(t) + 1) : at + len(t) - 1] for t in self.special)
 

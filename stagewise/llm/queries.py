@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.llm.bpe import decode_ids, encode_texts
+from stagewise.llm.divergence import source_divergence
 from stagewise.llm.line_dedup import repeated_lines
 from stagewise.llm.near_dedup import near_classes
 from stagewise.llm.nearest import top_k, whole_vectors
@@ -14,7 +15,8 @@ from stagewise.llm.quality_model import learn, scored
 from stagewise.llm.quality_rules import quality_report
 from stagewise.llm.secret_scan import secret_report
 from stagewise.llm.sharding import shard_rows
-from stagewise.session import work_dir
+from stagewise.llm.token_files import read_token_files, with_checksum, write_token_files
+from stagewise.session import run_dir, work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,15 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = learn(docs, table(spark, folder, "labels"), ~held_out)
     return scored(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                       (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every document's token ids to files and returns place, number and checksum of those read back."""
+    path = run_dir(spark, "tokens")
+    write_token_files(documents(spark, folder), "$TOKENIZER_DIR/word_bpe_49k.json", path, end=1)
+    return with_checksum(read_token_files(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words stand out in each."""
+    return source_divergence(documents(spark, folder))
