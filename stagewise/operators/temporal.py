@@ -156,3 +156,34 @@ def running_count_before(events: DataFrame, entity: str, order: Sequence[str], b
                      "left")
     return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint")).drop(
         "_local", "_e", "_b", "_off")
+
+
+def with_state_at(events: DataFrame, states: DataFrame, key: str, at: str, since: str, columns: Sequence[str]) -> DataFrame:
+    """Adds to each event the ``columns`` of its entity's latest state with ``since`` <= ``at``; null if there is none.
+
+    ``key`` names the entity in both tables; a state holds until the entity's
+    next one. Events and states meet within one (entity, day), where a single
+    sorted pass finds the state, so neither many events nor one long-lasting
+    state fill a task. A day's first events take the last state of earlier days,
+    found by a window over one row per (entity, day).
+    """
+    known = events.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    state = F.struct(*columns)
+    marks = known.select(F.col(key).alias("_k"), F.col(at).alias("_t"), F.struct(*events.columns).alias("_event"),
+                         F.lit(None).cast(states.select(state.alias("s")).schema["s"].dataType).alias("_state"))
+    turns = states.where(F.col(key).isNotNull() & F.col(since).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(since).alias("_t"), state.alias("_state"))
+    day = F.to_date("_t").alias("_day")
+    both = marks.unionByName(turns, allowMissingColumns=True).select("*", day)
+    # A state that begins at the very time of an event already holds for it.
+    within = Window.partitionBy("_k", "_day").orderBy("_t", F.col("_event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    seen = both.withColumn("_now", F.last("_state", ignorenulls=True).over(within)).where("_event IS NOT NULL")
+    days = marks.select("_k", day).distinct().unionByName(
+        turns.groupBy("_k", day).agg(F.max(F.struct("_t", "_state")).alias("_last")), allowMissingColumns=True).groupBy(
+        "_k", "_day").agg(F.max("_last").alias("_last"))
+    before = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_k", "_day", F.last("_last", ignorenulls=True).over(before)["_state"].alias("_before"))
+    found = seen.join(carried, ["_k", "_day"], "left").select("_event.*", F.coalesce("_now", "_before").alias("_found"))
+    rest = events.where(F.col(key).isNull() | F.col(at).isNull())
+    whole = found.unionByName(rest, allowMissingColumns=True)
+    return whole.select(*events.columns, *[F.col("_found")[c].alias(c) for c in columns])

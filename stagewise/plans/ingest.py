@@ -3,11 +3,14 @@ next links, per-job activity fan-out, detail lookups and chain audits."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.config import DEFAULT_PAGE_LIMIT
+from stagewise.config import DEFAULT_PAGE_LIMIT, FunnelConfig
 from stagewise.functions.timefmt import parse_iso_text
+from stagewise.operators.latest import latest_by
 from stagewise.plans.common import Funnel
 from stagewise.session import work_dir
 from stagewise.sources.api_pages import (
@@ -58,23 +61,51 @@ def candidates_from_pages(spark: SparkSession, base: str) -> DataFrame:
                     parse_iso_text("e.hired_at").alias("hired_at"))
 
 
+def _activity_records(pages: DataFrame, jobs: DataFrame, element: str) -> DataFrame:
+    """Records of each job's activity pages; a job whose pages were never requested has none."""
+    starts = jobs.select(F.col("shortcode").alias("chain"), F.concat(
+        F.lit("jobs/"), F.col("shortcode"), F.lit(f"/activities?limit={DEFAULT_PAGE_LIMIT}")).alias("path"))
+    requested = pages.select(F.col("request_path").alias("path")).distinct()
+    return chain_records(starts.join(requested, "path", "left_semi"), pages, "activities", element)
+
+
 def activities_from_pages(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
     """Activities of each target-department job, stamped with the job's code."""
     f = Funnel(spark, base, dept)
-    pages = _responses(spark, base)
-    jobs = f.jobs.where(F.col("department") == F.lit(f.cfg.dept))
-    starts = jobs.select(F.col("shortcode").alias("chain"),
-                         F.concat(F.lit("jobs/"), F.col("shortcode"),
-                                  F.lit(f"/activities?limit={DEFAULT_PAGE_LIMIT}")).alias("path"))
-    requested = pages.select(F.col("request_path").alias("path")).distinct()
-    starts = starts.join(requested, "path", "left_semi")
-    r = chain_records(starts, pages, "activities", ACTIVITY_ELEMENT)
+    r = _activity_records(_responses(spark, base), f.jobs.where(F.col("department") == F.lit(f.cfg.dept)), ACTIVITY_ELEMENT)
     return r.select(F.col("chain").alias("job_shortcode"), "page_no", "position", "e.id",
                     "e.action", "e.stage_name", parse_iso_text("e.created_at").alias("created_at"),
                     F.col("e.candidate.id").alias("candidate_id"),
                     F.col("e.candidate.name").alias("candidate_name"))
 
 
+RAW_JOB = "struct<shortcode:string,title:string,department:string,state:string,created_at:string>"
+RAW_CANDIDATE = ("struct<id:string,name:string,job:struct<title:string,shortcode:string>,stage:string,disqualified:boolean,"
+                 "sourced:boolean,domain:string,created_at:string,updated_at:string,hired_at:string>")
+RAW_ACTIVITY = ("struct<id:string,action:string,stage_name:string,created_at:string,candidate:struct<id:string,name:string>,"
+                "member:struct<id:string,name:string>,body:string>")
+
+
+def collections_from_pages(spark: SparkSession, base: str, dept: str | None = None) -> Iterator[tuple[str, DataFrame]]:
+    """Jobs, candidates and activities as read from the pages, under the names of the landed tables they stand for.
+
+    Of an element read several times its last place counts. Activities are those
+    of the jobs of ``dept`` among the jobs read here.
+    """
+    def last(rows: DataFrame, key: str, *order: str) -> DataFrame:
+        times = {c: parse_iso_text(f"e.{c}") for c in ("created_at", "updated_at") if c in rows.schema["e"].dataType.names}
+        fields = [times.get(c, F.col(f"e.{c}")).alias(c) for c in rows.schema["e"].dataType.names]
+        told = rows.where(F.col(f"e.{key}").isNotNull()).select(
+            F.col("chain").alias("job_shortcode"), "page_no", "position", *fields, F.lit(None).cast("bigint").alias("snapshot_id"))
+        return latest_by(told, [key], [*order, "page_no", "position"]).drop("page_no", "position")
+
+    jobs = last(_collection(spark, base, "jobs", RAW_JOB), "shortcode").drop("job_shortcode").checkpoint()
+    yield "job_postings", jobs
+    yield "candidate_listing", last(_collection(spark, base, "candidates", RAW_CANDIDATE), "id").drop("job_shortcode")
+    target = jobs.where(F.col("department") == FunnelConfig(**({"dept": dept} if dept else {})).dept)
+    yield "stage_activities", last(_activity_records(_responses(spark, base), target, RAW_ACTIVITY), "id", "job_shortcode")
+
+
 def candidate_detail_lookup(spark: SparkSession, base: str) -> DataFrame:
     found = detail_outcomes(_responses(spark, base), DETAIL_RECORD)
     return found.select("id", "outcome", "record.name", "record.stage",

@@ -10,6 +10,7 @@ from stagewise.functions.funnel import candidate_status, stage_order
 from stagewise.functions.text import normalise_label
 from stagewise.functions.timefmt import utc_date, week_start
 from stagewise.operators.latest import latest_by
+from stagewise.operators.temporal import with_next, with_state_at
 from stagewise.plans.common import Funnel
 from stagewise.plans.funnel import written
 from stagewise.plans.reports import stage_hire_probability
@@ -38,6 +39,36 @@ def candidate_history(spark: SparkSession, base: str, out: str | None = None) ->
     return written(periods, out or run_dir(spark, "history"), "candidate_history")
 
 
+def activity_known_state(spark: SparkSession, base: str) -> DataFrame:
+    """Every activity with the stage, status and job on record for its candidate when it happened.
+
+    What was recorded later never shows, so the rows can train or check a model
+    without knowledge of the future.
+    """
+    activities = Funnel(spark, base).activities_with().select(
+        "id", "action", F.col("candidate.id").alias("candidate_id"), "job_shortcode", "created_at").checkpoint()
+    history = candidate_history(spark, base).select(
+        F.col("id").alias("candidate_id"), "valid_from", F.col("stage").alias("known_stage"), F.col("status").alias("known_status"),
+        F.col("job_shortcode").alias("known_job"), F.col("valid_from").alias("known_since"))
+    return with_state_at(activities, history, "candidate_id", "created_at", "valid_from",
+                         ["known_stage", "known_status", "known_job", "known_since"])
+
+
+def stage_regressions(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
+    """Per job, moves of candidates back to an earlier funnel stage, by the stages they left and reached.
+
+    Only events in the funnel count; others neither are moves nor separate them.
+    """
+    events = Funnel(spark, base, dept).flow.where(
+        F.col("created_at").isNotNull() & (F.col("stage_order") <= HIRED_STAGE_ORDER)).select(
+        "candidate_id", "job_shortcode", F.struct("candidate_id", "job_shortcode").alias("place"), "stage", "stage_order",
+        "created_at", "branch", "activity_id", "date")
+    pairs = with_next(events, "place", ("created_at", "branch", "activity_id"), "date", ["stage", "stage_order"])
+    return pairs.where(F.col("next_stage_order") < F.col("stage_order")).groupBy(
+        "job_shortcode", F.col("stage").alias("from_stage"), F.col("next_stage").alias("to_stage")).agg(
+        F.count("*").alias("regressions"), F.count_distinct("candidate_id").alias("candidates"))
+
+
 def funnel_conversion_by_job(spark: SparkSession, base: str, dept: str | None = None, within_hours: int = 720
                              ) -> DataFrame:
     """Per job, week and stage: candidates who entered it, and those who reached a later stage in time."""

@@ -1,15 +1,14 @@
 """Reference SQL (DuckDB dialect) for the report, detail-store and
 data-quality jobs, over the landed tables registered under their own names.
 
-Parameters take their defaults: department 'ORBITA', as_of today in UTC
-(``funnel_sql.AS_OF``), min_days 14.
+Parameters take their defaults: department 'ORBITA', min_days 14.
 """
 
+from stagewise.config import FunnelConfig
 from stagewise.plans.funnel_sql import _ALL, _DETAILS, _JOBS, _LISTING, _ACTS, _with
 
-_ORDER = "CAST(CASE {c} WHEN 'Sourced' THEN 1 WHEN 'Applied' THEN 2 WHEN 'Fazer Contato' THEN 3 \
-WHEN 'Mapea' THEN 4 WHEN 'Av.Técnica' THEN 5 WHEN 'Entrevista ORBITA' THEN 6 WHEN 'Proposta' THEN 7 \
-WHEN 'Aprovado/Contratado' THEN 8 WHEN 'Disqualified' THEN 9 ELSE 10 END AS BIGINT)"
+_ORDER = "CAST(CASE {c} " + " ".join(
+    f"WHEN '{label}' THEN {order}" for label, order in FunnelConfig().stage_order_map()) + " ELSE 10 END AS BIGINT)"
 
 _TRIM_LOWER = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
@@ -19,19 +18,6 @@ SELECT CAST(date_trunc('month', CAST(timezone('UTC', hired_at) AS DATE)) AS DATE
        job.shortcode AS job_shortcode, count(*) AS hires
 FROM prof WHERE status = 'hired' GROUP BY ALL"""
 
-
-_DAYS = """
-spans AS (
-  SELECT *, date_diff('day', date, least(coalesce(max_date, {as_of}), {as_of})) AS days
-  FROM intervals WHERE date IS NOT NULL AND date <= {as_of}
-)"""
-
-TIME_IN_STAGE_STATS = _ALL.rstrip("\n") + "," + _DAYS.replace(
-    "{as_of}", "CAST(timezone('UTC', now()) AS DATE)") + """
-SELECT stage_order, stage, count(*) AS events, avg(days) AS mean_days,
-       CAST(max(days) AS INTEGER) AS max_days
-FROM spans GROUP BY ALL"""
-
 TIME_TO_HIRE = _ALL + """
 SELECT job.shortcode AS job_shortcode, count(*) AS hires,
        avg((epoch_us(hired_at) - epoch_us(created_at)) / 86400e6) AS mean_days,
@@ -39,9 +25,6 @@ SELECT job.shortcode AS job_shortcode, count(*) AS hires,
        max((epoch_us(hired_at) - epoch_us(created_at)) / 86400e6) AS max_days
 FROM prof WHERE status = 'hired' AND created_at IS NOT NULL GROUP BY ALL"""
 
-_SEQ = "ORDER BY created_at ASC NULLS FIRST, branch, activity_id ASC NULLS FIRST"
-
-
 SENIORITY_MIX_BY_JOB = _ALL + """
 SELECT job.shortcode AS job_shortcode, seniority, count(*) AS candidates,
        count(*) FILTER (WHERE status = 'open') AS open,

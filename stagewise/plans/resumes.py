@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from stagewise.operators.extract import assemble_text, extract_pages
 from stagewise.operators.latest import latest_by
+from stagewise.operators.parts import PartedTables, part_of
+from stagewise.operators.profile import resume_by_id
 from stagewise.plans.common import Funnel
+from stagewise.session import run_dir
 
 
 def latest_files(files: DataFrame) -> DataFrame:
@@ -39,6 +42,17 @@ def refreshed_texts(files: DataFrame, texts: DataFrame) -> DataFrame:
                     F.col("error")).where(F.col("resume").isNotNull() | F.col("error").isNotNull())
 
 
-def resume_store_refresh(spark: SparkSession, base: str) -> DataFrame:
-    f = Funnel(spark, base)
-    return refreshed_texts(f.read("resume_files"), f.read("resume_texts"))
+def resume_store_refresh(spark: SparkSession, base: str, store: str | None = None, parts: int = 64) -> DataFrame:
+    """Brings the stored texts in ``store`` up to date with the downloaded files and tells what became of each candidate.
+
+    A new store (the default is a new folder) starts from ``resume_texts``. Only
+    parts with newly extracted texts are rewritten.
+    """
+    f, tables = Funnel(spark, base), PartedTables(spark, store or run_dir(spark, "resume_store"))
+    if "resumes" not in tables.schemas:
+        tables.replace("resumes", resume_by_id(f.read("resume_texts")), part_of("id", parts))
+    refreshed = refreshed_texts(f.read("resume_files"), tables.read("resumes")).checkpoint()
+    fresh = refreshed.where("source = 'extracted'").select("id", "resume")
+    tables.merge("resumes", fresh, fresh.select("id"), "id", parts)
+    tables.commit()
+    return refreshed

@@ -113,7 +113,8 @@ def downloaded_texts(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def candidate_sync(spark: SparkSession, base: str, dept: str | None = None,
-                   n: int = DEFAULT_BATCH_SIZE, state: str | None = None) -> DataFrame:
+                   n: int = DEFAULT_BATCH_SIZE, state: str | None = None,
+                   frames: dict[str, DataFrame] | None = None) -> DataFrame:
     """One incremental detail sync over the recorded API responses.
 
     State (``state`` folder, a new one by default) holds the detail store and
@@ -122,9 +123,9 @@ def candidate_sync(spark: SparkSession, base: str, dept: str | None = None,
     first and the cursor last; a rerun after a stop gets the same batch number
     (the cursor was not saved), overwrites the same folders and resumes
     without loss or duplicates. Returns the batch's versions with outcome and
-    the new cursor.
+    the new cursor. ``frames`` replace landed tables by name.
     """
-    f = Funnel(spark, base, dept)
+    f = Funnel(spark, base, dept, frames)
     state = state or run_dir(spark, "candidate_sync")
     cursors = batch_names(spark, os.path.join(state, "cursor"))
     batch = int(cursors[-1]) + 1 if cursors else 1

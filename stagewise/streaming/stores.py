@@ -32,21 +32,19 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(path)
 
 
-def land_stream(stream: DataFrame, state: str, stop_after_batches: int | None = None,
-                batch_fn=None) -> None:
-    """Land every micro-batch of ``stream`` under ``{state}/log/batch=<epoch>``.
+def run_stream(stream: DataFrame, state: str, take, stop_after_batches: int | None = None) -> None:
+    """Hands every new micro-batch and its number to ``take``; progress is kept in ``{state}/checkpoint``.
 
     Runs until the available input is consumed (``availableNow``), or until
     ``stop_after_batches`` micro-batches when simulating a stop.
     """
-    log = os.path.join(state, "log")
     done = {"n": 0}
 
-    def land(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch_fn(batch) if batch_fn else batch, log, epoch)
+    def count(batch: DataFrame, number: int) -> None:
+        take(batch, number)
         done["n"] += 1
 
-    query = (stream.writeStream.foreachBatch(land)
+    query = (stream.writeStream.foreachBatch(count)
              .option("checkpointLocation", os.path.join(state, "checkpoint"))
              .trigger(availableNow=True).start())
     if stop_after_batches is None:
@@ -57,6 +55,14 @@ def land_stream(stream: DataFrame, state: str, stop_after_batches: int | None =
         query.stop()
 
 
+def land_stream(stream: DataFrame, state: str, stop_after_batches: int | None = None,
+                batch_fn=None) -> None:
+    """Land every micro-batch of ``stream`` under ``{state}/log/batch=<epoch>``."""
+    log = os.path.join(state, "log")
+    run_stream(stream, state, lambda batch, epoch: write_batch(batch_fn(batch) if batch_fn else batch, log, epoch),
+               stop_after_batches)
+
+
 def detail_store_view(log: DataFrame) -> DataFrame:
     """Current detail store from a log of fetched records."""
     from stagewise.plans.sync import store_view

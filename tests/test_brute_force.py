@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from stagewise.operators.parts import PartedTables
 from stagewise.plans import details, ingest, model, reports, resumes
 from stagewise.plans.common import Funnel
 
@@ -152,8 +153,12 @@ def test_hire_model_holdout_auc(spark, sf01):
     assert scored and all(0.0 <= r["p_hire"] <= 1.0 for r in scored)
 
 
-def test_resume_refresh_keeps_earlier_text_on_failure(spark, sf01):
-    out = {r["id"]: r for r in resumes.resume_store_refresh(spark, sf01).collect()}
+def test_resume_refresh_keeps_earlier_text_on_failure(spark, sf01, tmp_path):
+    out = {r["id"]: r for r in resumes.resume_store_refresh(spark, sf01, str(tmp_path)).collect()}
+    stored = {r["id"]: r["resume"] for r in PartedTables(spark, str(tmp_path)).read("resumes").collect()}
+    assert stored == {i: r["resume"] for i, r in out.items() if r["resume"] is not None or i in stored}
+    again = {r["id"]: r for r in resumes.resume_store_refresh(spark, sf01, str(tmp_path)).collect()}
+    assert {i: r["resume"] for i, r in again.items()} == {i: r["resume"] for i, r in out.items()}
     texts = {}
     for r in _table(sf01, "resume_texts"):
         if r["resume"] is not None and (r["id"] not in texts or r["resume"] > texts[r["id"]]):

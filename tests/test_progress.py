@@ -70,3 +70,29 @@ def test_labels_map_whatever_their_case_and_spaces(spark, sf001):
     for r in rows.values():
         forms[r.normalised].add((r.stage, r.stage_order))
     assert all(len(found) == 1 for found in forms.values())
+
+
+def test_stage_stats_equal_a_plain_count(spark, sf001):
+    """Days from each event to the candidate's next one, or to the given day if that is earlier."""
+    from stagewise.plans.reports import time_in_stage_stats
+
+    as_of, spans = dt.date(2024, 3, 1), defaultdict(list)
+    for r in funnel.stage_intervals(spark, sf001).collect():
+        if r.date and r.date <= as_of:
+            spans[r.stage_order, r.stage].append((min(r.max_date or as_of, as_of) - r.date).days)
+    found = {(r.stage_order, r.stage): (r.events, round(r.mean_days, 9), r.max_days) for r in time_in_stage_stats(spark, sf001, as_of).collect()}
+    assert spans and found == {k: (len(d), round(sum(d) / len(d), 9), max(d)) for k, d in spans.items()}
+
+
+def test_moves_back_equal_a_plain_walk(spark, sf001):
+    walks, pairs = defaultdict(list), defaultdict(list)
+    for r in funnel.stage_flow(spark, sf001).collect():
+        if r.created_at and r.stage_order <= 8:
+            walks[r.candidate_id, r.job_shortcode].append(((r.created_at, r.branch, r.activity_id is not None, r.activity_id or ""), r))
+    for (candidate, job), walk in walks.items():
+        steps = [r for _, r in sorted(walk, key=lambda s: s[0])]
+        for a, b in zip(steps, steps[1:], strict=False):
+            if b.stage_order < a.stage_order:
+                pairs[job, a.stage, b.stage].append(candidate)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in progress.stage_regressions(spark, sf001).collect()}
+    assert pairs and found == {k: (len(c), len(set(c))) for k, c in pairs.items()}

@@ -13,6 +13,7 @@ import regex
 from pyspark.sql import functions as F
 
 from stagewise.operators.extract import assemble_text, doc_pages, docx_pages, extract_pages, pdf_pages
+from stagewise.operators.parts import PartedTables
 from stagewise.plans import refresh, sync, text
 from stagewise.plans.common import Funnel
 from stagewise.sources.tables import MissingColumnsError
@@ -182,13 +183,13 @@ def test_views_refresh_twice_gives_same_rows(spark, sf001):
 def test_partitioned_write_rewrites_only_changed_days(spark, sf001):
     table = tempfile.mkdtemp(prefix="daily-")
     first = spark_rows(refresh.daily_flow_partitioned_write(spark, sf001, "2024-02-01", table=table))
-    data = os.path.join(table, "data")
-    stamp = {d: os.path.getmtime(os.path.join(data, d)) for d in os.listdir(data) if d.startswith("day=")}
+    days = PartedTables(spark, table).folders("daily_stage")
     again = spark_rows(refresh.daily_flow_partitioned_write(spark, sf001, "2024-02-01", table=table))
-    assert first == again
-    assert all(os.path.getmtime(os.path.join(data, d)) == t for d, t in stamp.items())
+    assert first == again and PartedTables(spark, table).folders("daily_stage") == days
     shorter = spark_rows(refresh.daily_flow_partitioned_write(spark, sf001, "2024-01-15", table=table))
     assert max(r[-1] for r in shorter) == "2024-01-15"
+    kept = PartedTables(spark, table).folders("daily_stage")
+    assert kept < days and max(kept, key=lambda f: f[-10:]).endswith("part=2024-01-15")
 
 
 def test_details_load_rejects_retyped_column(spark, sf001):

@@ -1,6 +1,7 @@
 """Long chains, damaged files, newly landed data and many batches."""
 
 import io
+import os
 import shutil
 import zipfile
 
@@ -42,7 +43,8 @@ def test_batches_are_in_numeric_order(spark, tmp_path):
 
 def test_landed_change_is_seen_in_the_same_session(spark, sf001, tmp_path):
     folder = str(tmp_path / "landed")
-    shutil.copytree(sf001, folder)
+    shutil.copytree(sf001, folder, copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)
     before = funnel.terminal_events(spark, folder).count()
     details = spark.read.parquet(f"{sf001}/candidate_records.parquet")
     details.where("false").coalesce(1).write.parquet(str(tmp_path / "none"))

@@ -8,7 +8,6 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (reports.monthly_hires_by_job, q.MONTHLY_HIRES_BY_JOB),
-    (reports.time_in_stage_stats, q.TIME_IN_STAGE_STATS),
     (reports.time_to_hire, q.TIME_TO_HIRE),
     (reports.seniority_mix_by_job, q.SENIORITY_MIX_BY_JOB),
     (reports.referral_outcomes, q.REFERRAL_OUTCOMES),
