@@ -13,9 +13,12 @@ Tree = dict[str, dict[str, dict[int, float]]]
 def layout(shards: int, per_rack: int = 4, racks: int = 2, settled: int = 40) -> Tree:
     """Shards of weight 1 in racks and regions, filled in order.
 
-    Each shard after the first `settled` opens a region of its own, so that it
-    takes rows from all others and moves none between them.
+    `settled` is the number of shards that the tree was first laid out for; keep
+    it when shards are added. Each later shard opens a region of its own, so that
+    it takes rows from all others and moves none between them.
     """
+    if shards < settled:
+        raise ValueError(f"the tree was laid out for {settled} shards")
     tree: Tree = {}
     for shard in range(shards):
         rack = shard // per_rack
@@ -52,18 +55,18 @@ def draw(key: Column, tree: Tree) -> Column:
     return least(least(least(listed(tree, ""))))
 
 
-def shard_rows(docs: DataFrame, shards: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
+def shard_rows(docs: DataFrame, shards: int = 40, settled: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row's shard and its place there.
 
     Returns the key, size (UTF-8 bytes of the text and 16 more), text_crc32, law
     ('key': key and shard count decide), shard, slot (0 to n - 1 in the shard)
-    and grown_shard (with one more shard). A null text has size 16 and the
+    and grown_shard, which a run with one more shard gives (see `layout` for `settled`). A null text has size 16 and the
     checksum of an empty one. Repeated rows share a shard and have slots of their own.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     placed = docs.select(
         F.col(key), (F.octet_length(whole) + F.lit(16)).cast("long").alias("size"), F.crc32(whole).alias("text_crc32"),
-        F.lit("key").alias("law"), draw(F.col(key), layout(shards, settled=shards)).alias("shard"),
-        draw(F.col(key), layout(shards + 1, settled=shards)).alias("grown_shard")).checkpoint()
+        F.lit("key").alias("law"), draw(F.col(key), layout(shards, settled=settled)).alias("shard"),
+        draw(F.col(key), layout(shards + 1, settled=settled)).alias("grown_shard")).checkpoint()
     return numbered(placed, ["shard"], "slot").select(
         key, "size", "text_crc32", "law", "shard", "slot", "grown_shard")
