@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.numbering import few
+from stagewise.operators.changelog import batch_names, write_batch
 from stagewise.session import run_dir
 
 
@@ -71,10 +72,9 @@ def scan_new(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule
     fresh = fresh.withColumn("rules", wanted).where(F.size("rules") > 0)
     found = [F.when(F.array_contains("rules", r.name), spans(F.col("_text"), r, i)).otherwise(F.array())
              for i, r in enumerate(rules)]
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
+    names = F.array(*[F.lit(r.name) for r in rules])
     return fresh.select("blob", "rules", F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("rank"), s["stop"].alias("stop"),
-        F.element_at(kinds, s["kind"] + 1).alias("kind"))).alias("spans"))
+        s["start"].alias("start"), s["stop"].alias("stop"), F.element_at(names, s["kind"] + 1).alias("rule"))).alias("spans"))
 
 
 def scan(docs: DataFrame, folder: str | None = None, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
@@ -82,20 +82,19 @@ def scan(docs: DataFrame, folder: str | None = None, rules: tuple[Rule, ...] = R
 
     The ledger holds one row per content and scan, so that neither a copy, nor a
     later version of the corpus, nor a new rule scans a text again with a rule
-    that has seen it. Without a folder a new one is taken. A run that stops
-    before its write ends adds nothing.
+    that has seen it. Findings of a rule's earlier versions, and of rules that are
+    not asked for, are left out. The first run starts the ledger; without a folder
+    a new one is taken. A run that stops before its write ends adds nothing.
     """
-    spark = docs.sparkSession
-    if folder is None:
-        folder, known = run_dir(spark, "secret-ledger"), None
-    else:
-        known = spark.read.parquet(folder)
-    scan_new(docs, known, rules, text).write.mode("append").parquet(folder)
-    names = F.array(*[F.lit(r.name) for r in rules])
-    kinds = [r.kind for r in rules]
-    current = spark.read.parquet(folder).where(F.arrays_overlap("rules", names) & (F.size("spans") > 0))
-    return current.select("blob", F.explode("spans").alias("span")).where(F.col("span.kind").isin(kinds)).groupBy(
-        "blob").agg(F.array_sort(F.collect_set("span")).alias("spans"))
+    spark, folder = docs.sparkSession, folder or run_dir(docs.sparkSession, "secret-ledger")
+    done = batch_names(spark, folder)
+    known = spark.read.parquet(folder) if done else None
+    write_batch(scan_new(docs, known, rules, text), folder, int(done[-1]) + 1 if done else 1)
+    names, kinds = F.array(*[F.lit(r.name) for r in rules]), F.array(*[F.lit(r.kind) for r in rules])
+    found = spark.read.parquet(folder).select("blob", F.explode("spans").alias("span")).withColumn(
+        "rank", F.array_position(names, F.col("span.rule")).cast("int")).where("rank > 0")
+    span = F.struct("span.start", "rank", "span.stop", F.element_at(kinds, F.col("rank")).alias("kind"))
+    return found.groupBy("blob").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
 def joined(found: Column) -> Column:
