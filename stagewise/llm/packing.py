@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagewise.llm.bpe import codec
 from stagewise.llm.numbering import numbered
 from stagewise.session import run_dir
 
@@ -46,7 +47,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
         for batch in batches:
             rows, held = [], 0
             for name, whole in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encoding.encode_to_numpy(whole.as_py() or "", allowed_special="all")
+                try:
+                    ids = encoding.encode_to_numpy(whole.as_py() or "", allowed_special="all")
+                except ValueError:  # white space too long for its pattern
+                    ids = codec(tokenizer).encode(whole.as_py())
                 ids = np.append(ids, end_id).astype("<u4")
                 ends = np.arange(len(ids), 0, -capacity)[::-1]
                 for i, end in enumerate(ends):
@@ -150,7 +154,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, key: s
     are planned without the ids, which are joined back.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "pieces")
-    token_pieces(docs, tokenizer, capacity, key=key, text=text).withColumn("_id", F.monotonically_increasing_id()).write.parquet(folder)
+    token_pieces(docs, tokenizer, capacity, key=key, text=text).withColumn(
+        "_id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     pieces = spark.read.parquet(folder)
     places = pack(pieces.drop("ids").checkpoint(), capacity)
     return places.join(pieces.select("_id", "ids"), "_id").drop("_id")
