@@ -109,7 +109,7 @@ def _pair_costs(key: tuple, groups: pd.DataFrame, terms: pd.DataFrame) -> pd.Dat
     return pd.DataFrame({"lang": key[0], "source": names[one], "item": names[other], "value": cost[one, other]})
 
 
-def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50, part_terms: int = 16384) -> DataFrame:
+def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50, part_terms: int = 2048) -> DataFrame:
     """Per language and source: its distance from every other source, and the terms it uses more than the language does.
 
     A language's terms are those in at least `least_docs` of its documents. Part
