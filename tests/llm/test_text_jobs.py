@@ -30,6 +30,14 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[4], (None, "no key", None, None, None)], SCHEMA)
 
 
+def test_decomposed_syllables_are_not_cut():
+    """Three signs make one Korean syllable; parts must not end before the third."""
+    own, text = codec("$TOKENIZER_DIR/word_bpe_49k.json"), "\u1112\u1161\u11ab" * 400
+    for most in range(50, 70):
+        parts = own.halves(text, most)
+        assert len(parts) > 10 and own.concatenate([(p, own.encode(p)) for p in parts]).tolist() == own.encode(text).tolist()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_parts_join_to_the_whole_encoding(name):
     own, draw = codec(f"$TOKENIZER_DIR/{name}"), random.Random(5)
@@ -75,15 +83,16 @@ def test_packing_is_gapless_and_whole(docs):
     assert len({r.doc_id for r in out}) == docs.select("doc_id").distinct().count()
 
 
-def test_packed_pieces_hold_the_ids_of_their_documents(docs):
-    path, whole = "$TOKENIZER_DIR/byte_bpe_50k.json", docs.where("doc_id != 4")  # 4 occurs twice
+def test_packed_pieces_hold_the_ids_of_their_documents(spark, docs):
+    odd = spark.createDataFrame([(90, " " * 1_000_000), (91, "<|endoftext|>\n한국"), (92, "a\t\t b's 12½")], "doc_id bigint, text string")
+    path, whole = "$TOKENIZER_DIR/byte_bpe_50k.json", docs.where("doc_id != 4").select("doc_id", "text").union(odd)  # 4 occurs twice
     found = {}
     for row in sorted(packing.pack_documents(whole, path, 128).collect(), key=lambda r: (r.doc_id, r.piece)):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert len(ids) == row.length and row.start == len(found.setdefault(row.doc_id, []))
         found[row.doc_id] += ids
-    encoding = packing.byte_encoding(path)
-    assert found == {r.doc_id: [*encoding.encode(r.text or "", allowed_special="all"), 0] for r in whole.collect()}
+    own = lambda text: codec(path).tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert found == {r.doc_id: [*own(r.text), 0] for r in whole.collect()}
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -100,12 +109,18 @@ def test_bins_hold_every_item_once(seed):
 
 
 def test_shards_move_rows_only_into_a_new_one(spark):
-    rows = sharding.shard_rows(spark.range(4000).selectExpr("id doc_id", "'é' text"), 10).collect()
+    docs = spark.range(4000).selectExpr("id doc_id", "'é' text")
+    rows = sharding.shard_rows(docs, 10, settled=10).collect()
     assert {r.grown_shard for r in rows if r.grown_shard != r.shard} == {10}
     assert all(r.size == 18 and r.text_crc32 == zlib.crc32("é".encode()) for r in rows)
     for shard in range(10):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots))) and 300 < len(slots) < 500
+    for shards in (10, 11):  # the next run has the shards that the one before announced
+        more = {r.doc_id: r for r in sharding.shard_rows(docs, shards + 1, settled=10).collect()}
+        assert all(more[r.doc_id].shard == r.grown_shard for r in rows)
+        rows = list(more.values())
+        assert {r.grown_shard for r in rows if r.grown_shard != r.shard} == {shards + 1}
 
 
 def test_quality_rules_and_hosts(spark, docs):
@@ -203,6 +218,18 @@ def test_secrets_are_scanned_once_and_masked(spark, docs, tmp_path):
     assert masked[10] == "[secret]' # made up for the test" and masked[0] is None
 
 
+def test_a_ledger_follows_corpus_and_rules(spark, tmp_path):
+    """Runs of one ledger give what a new scan gives, and a replaced rule's findings are gone."""
+    folder, rule = str(tmp_path / "ledger"), secret_scan.Rule
+    texts = ["id 1234 and AKIA", "id 99", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    old, new = (rule("number", "[0-9]+"), rule("key", "AKIA")), (rule("key", "AKIA"), rule("number", "[0-9]{4}", version=2))
+    plain = lambda rows: sorted((bytes(r.blob), [(s.start, s.stop, s.kind) for s in r.spans]) for r in rows.collect())
+    for corpus, rules in ((docs.limit(1), old), (docs, old), (docs, new), (docs, new), (docs, old[:1])):
+        assert plain(secret_scan.scan(corpus, folder, rules)) == plain(secret_scan.scan(corpus, None, rules))
+    assert [[s[2] for s in spans] for _, spans in plain(secret_scan.scan(docs, folder, new))] == [["number", "key"]]
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rows = [(i, prose(i, 80) if i % 5 else prose(i, 80).upper().replace(" ", " ### "), int(i % 5 > 0)) for i in range(400)]
     frame = spark.createDataFrame([*rows, (None, None, None)], "doc_id long, text string, quality int")
