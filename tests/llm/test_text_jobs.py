@@ -190,7 +190,16 @@ def test_every_document_has_its_lines_classes(spark):
     assert [[c.line_no for c in r.classes] for r in rows] == [[0], [1], [], [], [], [0], [0]]
     assert rows[0].classes[0].class_id == rows[1].classes[0].class_id != rows[5].classes[0].class_id == rows[6].classes[0].class_id
     assert [(r.n_lines, r.n_links, r.repeated) for r in rows[:3]] == [(2, 1, []), (2, 1, [1]), (0, 0, [])]
-    assert line_dedup.drop_repeated(frame).count() == 7
+
+
+def test_only_longer_lines_that_really_repeat_are_dropped(spark):
+    """Code, tables and lines that only a chain of edits joins stay whole."""
+    code = "def f(x):\n    return total_of_order({});\n}}\n}}\n| 1 | {} |"
+    chain = ["a line of twenty chars abcd", "a line of twenty chars abce", "a line of twenty chars abxe"]
+    texts = [code.format(17, 5), code.format(18, 6), *chain, chain[2], f"new\n{chain[0]}\nlast", None, ""]
+    frame = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], "doc_id long, text string, repeated string, row int")
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated(frame).collect()}
+    assert found == dict(enumerate([*texts[:3], "", chain[2], "", "new\nlast", None, ""]))
 
 
 def test_edit_distance_is_exact():
