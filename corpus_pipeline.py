@@ -9,21 +9,24 @@ from stagewise.llm.near_dedup import keep_one
 from stagewise.llm.packing import pack_documents
 from stagewise.llm.quality_rules import keep_good
 from stagewise.llm.secret_scan import mask_secrets
-from stagewise.session import run_dir
+from stagewise.session import bound_batches, run_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the rules on their text or come from a rejected host."""
+    bound_batches(spark)
     return keep_good(docs)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops lines that an earlier document has."""
+    """Drops longer lines that came before, in the same or an earlier document."""
+    bound_batches(spark)
     return drop_repeated(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    bound_batches(spark)
     return keep_one(docs)
 
 
@@ -34,6 +37,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents' tokens into sequences of 2048."""
+    bound_batches(spark)
     return pack_documents(docs, "$TOKENIZER_DIR/byte_bpe_50k.json")
 
 
