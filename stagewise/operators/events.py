@@ -109,18 +109,29 @@ def event_key(branch, candidate_id, activity_id):
     return F.sha2(text, 256)
 
 
-def stage_flow(recorded: DataFrame, current: DataFrame, terminal: DataFrame,
-               profile: DataFrame, listing: DataFrame, cfg: FunnelConfig = FunnelConfig()
-               ) -> DataFrame:
-    """The stage-event log with keys, calendar buckets, stage order and attributes.
-
-    ``listing`` is the current candidate list (``listing_current``).
-    """
+def stage_events(recorded: DataFrame, current: DataFrame, terminal: DataFrame,
+                 cfg: FunnelConfig = FunnelConfig()) -> DataFrame:
+    """All stage events with keys, calendar buckets and stage order, without candidate attributes."""
     events = (recorded.select(*EVENT_COLUMNS).withColumn("branch", F.lit(BRANCH_RECORDED))
               .unionByName(current.select(*EVENT_COLUMNS)
                            .withColumn("branch", F.lit(BRANCH_CURRENT)))
               .unionByName(terminal.select(*EVENT_COLUMNS)
                            .withColumn("branch", F.lit(BRANCH_TERMINAL))))
+    return (events
+            .withColumn("branch", F.col("branch").cast("int"))
+            .withColumn("uuid", event_key(F.col("branch"), F.col("candidate_id"),
+                                          F.col("activity_id")))
+            .withColumn("date", utc_date("created_at"))
+            .withColumn("week", week_start(F.col("date")))
+            .withColumn("month", month_start(F.col("date")))
+            .withColumn("stage_order", stage_order("stage", cfg)))
+
+
+def stage_flow(events: DataFrame, profile: DataFrame, listing: DataFrame) -> DataFrame:
+    """The stage-event log: events (``stage_events``) with the attributes of their candidates.
+
+    ``listing`` is the current candidate list (``listing_current``).
+    """
     attrs = profile.select(F.col("id").alias("_pid"), F.col("name").alias("candidate_name"),
                            "domain", "referral", "seniority", "status", "make_contact",
                            "interview", "proposal")
@@ -130,13 +141,4 @@ def stage_flow(recorded: DataFrame, current: DataFrame, terminal: DataFrame,
                          F.col("hired_at_ts").alias("hired_at"))
     joined = (events.join(attrs, F.col("candidate_id") == F.col("_pid"), "left")
               .join(lst, F.col("candidate_id") == F.col("_lid"), "left"))
-    date = utc_date("created_at")
-    out = (joined
-           .withColumn("branch", F.col("branch").cast("int"))
-           .withColumn("uuid", event_key(F.col("branch"), F.col("candidate_id"),
-                                         F.col("activity_id")))
-           .withColumn("date", date)
-           .withColumn("week", week_start(F.col("date")))
-           .withColumn("month", month_start(F.col("date")))
-           .withColumn("stage_order", stage_order("stage", cfg)))
-    return out.select(*FLOW_COLUMNS)
+    return joined.select(*FLOW_COLUMNS)

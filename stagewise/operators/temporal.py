@@ -32,7 +32,7 @@ def with_next_date_window(events: DataFrame, entity: str = "candidate_id",
 
 def with_next_date(events: DataFrame, entity: str = "candidate_id",
                    order: Sequence[str] = ("created_at", "branch", "activity_id"),
-                   date: str = "date", out: str = "max_date") -> DataFrame:
+                   date: str = "date", out: str = "max_date", stored: bool = False) -> DataFrame:
     """Attach the date of each entity's next event (its exclusive end).
 
     ``date`` must be the calendar date of the first ``order`` column (null
@@ -45,10 +45,10 @@ def with_next_date(events: DataFrame, entity: str = "candidate_id",
     row per active day, bounded by the calendar rather than by the number of
     events. Group maxima combine map-side, and the final join is an equi-join
     on (entity, date), which AQE can split if one group is still large.
-    The events are kept (memory, then disk) because both the group maxima
-    and the join read them.
+    Both the group maxima and the join read the events, so they are
+    checkpointed unless they are ``stored`` in a table already.
     """
-    events = events.checkpoint()
+    events = events if stored else events.checkpoint()
     key = F.struct(*_null_first_key(order))
     groups = events.groupBy(F.col(entity).alias("_e"), F.col(date).alias("_d")).agg(
         F.max(key).alias("_last"))

@@ -134,9 +134,14 @@ class Funnel:
 
     @cached_property
     def flow(self) -> DataFrame:
-        return ev.stage_flow(self.recorded, self.current, self.terminal, self.core,
-                             self.listing, self.cfg)
+        return ev.stage_flow(self.events, self.core, self.listing)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The stage events alone; reports that need no candidate attributes skip two joins."""
+        return ev.stage_events(self.recorded, self.current, self.terminal, self.cfg)
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return with_next_date(self.flow)
+        """The stage events with the date each one ends."""
+        return with_next_date(self.events)

@@ -55,7 +55,7 @@ def stage_intervals(spark: SparkSession, base: str, dept: str | None = None, out
                     ) -> DataFrame:
     """The written stage flow with each event's end, written beside it."""
     out = out or run_dir(spark, "stages")
-    return written(with_next_date(stage_flow(spark, base, dept, out)), out, "stage_intervals")
+    return written(with_next_date(stage_flow(spark, base, dept, out), stored=True), out, "stage_intervals")
 
 
 def daily_rows(intervals: DataFrame, as_of) -> DataFrame:

@@ -17,7 +17,9 @@ from stagewise.sources.api_pages import (
     chain_records,
     detail_outcomes,
     is_detail_path,
+    payload_key,
     triage,
+    usable_pages,
     usable_responses,
     walk_chains,
 )
@@ -37,9 +39,13 @@ def _responses(spark: SparkSession, base: str) -> DataFrame:
     return Funnel(spark, base).read("api_pages")
 
 
-def _collection(spark: SparkSession, base: str, key: str, element: str) -> DataFrame:
-    starts = spark.createDataFrame([(key, f"{key}?limit={DEFAULT_PAGE_LIMIT}")], "chain string, path string")
-    return chain_records(starts, _responses(spark, base), key, element)
+def _collection(pages: DataFrame, key: str, element: str) -> DataFrame:
+    starts = pages.sparkSession.createDataFrame([(key, f"{key}?limit={DEFAULT_PAGE_LIMIT}")], "chain string, path string")
+    return chain_records(starts, pages, key, element)
+
+
+def _pages_of(spark: SparkSession, base: str, key: str) -> DataFrame:
+    return usable_pages(_responses(spark, base).where(payload_key("request_path") == key))
 
 
 def api_response_triage(spark: SparkSession, base: str) -> DataFrame:
@@ -48,12 +54,12 @@ def api_response_triage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def jobs_from_pages(spark: SparkSession, base: str) -> DataFrame:
-    r = _collection(spark, base, "jobs", JOB_ELEMENT)
+    r = _collection(_pages_of(spark, base, "jobs"), "jobs", JOB_ELEMENT)
     return r.select("page_no", "position", "e.shortcode", "e.title", "e.department", "e.state")
 
 
 def candidates_from_pages(spark: SparkSession, base: str) -> DataFrame:
-    r = _collection(spark, base, "candidates", CANDIDATE_ELEMENT)
+    r = _collection(_pages_of(spark, base, "candidates"), "candidates", CANDIDATE_ELEMENT)
     return r.select("page_no", "position", "e.id", "e.name", "e.stage",
                     F.col("e.job.shortcode").alias("job_shortcode"), "e.sourced", "e.disqualified",
                     parse_iso_text("e.created_at").alias("created_at"),
@@ -61,18 +67,18 @@ def candidates_from_pages(spark: SparkSession, base: str) -> DataFrame:
                     parse_iso_text("e.hired_at").alias("hired_at"))
 
 
-def _activity_records(pages: DataFrame, jobs: DataFrame, element: str) -> DataFrame:
-    """Records of each job's activity pages; a job whose pages were never requested has none."""
+def _activity_records(requested: DataFrame, pages: DataFrame, jobs: DataFrame, element: str) -> DataFrame:
+    """Records of each job's activity pages; a job whose first page is not among the ``requested`` paths has none."""
     starts = jobs.select(F.col("shortcode").alias("chain"), F.concat(
         F.lit("jobs/"), F.col("shortcode"), F.lit(f"/activities?limit={DEFAULT_PAGE_LIMIT}")).alias("path"))
-    requested = pages.select(F.col("request_path").alias("path")).distinct()
-    return chain_records(starts.join(requested, "path", "left_semi"), pages, "activities", element)
+    asked = requested.select(F.col("request_path").alias("path")).distinct()
+    return chain_records(starts.join(asked, "path", "left_semi"), pages, "activities", element)
 
 
 def activities_from_pages(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
     """Activities of each target-department job, stamped with the job's code."""
     f = Funnel(spark, base, dept)
-    r = _activity_records(_responses(spark, base), f.jobs.where(F.col("department") == F.lit(f.cfg.dept)), ACTIVITY_ELEMENT)
+    r = _activity_records(_responses(spark, base).select("request_path"), _pages_of(spark, base, "activities"), f.jobs.where(F.col("department") == F.lit(f.cfg.dept)), ACTIVITY_ELEMENT)
     return r.select(F.col("chain").alias("job_shortcode"), "page_no", "position", "e.id",
                     "e.action", "e.stage_name", parse_iso_text("e.created_at").alias("created_at"),
                     F.col("e.candidate.id").alias("candidate_id"),
@@ -86,9 +92,10 @@ RAW_ACTIVITY = ("struct<id:string,action:string,stage_name:string,created_at:str
                 "member:struct<id:string,name:string>,body:string>")
 
 
-def collections_from_pages(spark: SparkSession, base: str, dept: str | None = None) -> Iterator[tuple[str, DataFrame]]:
+def collections_from_pages(pages: DataFrame, requested: DataFrame, dept: str | None = None) -> Iterator[tuple[str, DataFrame]]:
     """Jobs, candidates and activities as read from the pages, under the names of the landed tables they stand for.
 
+    ``pages`` holds ``usable_pages``, ``requested`` the paths that were asked for.
     Of an element read several times its last place counts. Activities are those
     of the jobs of ``dept`` among the jobs read here.
     """
@@ -99,11 +106,11 @@ def collections_from_pages(spark: SparkSession, base: str, dept: str | None = No
             F.col("chain").alias("job_shortcode"), "page_no", "position", *fields, F.lit(None).cast("bigint").alias("snapshot_id"))
         return latest_by(told, [key], [*order, "page_no", "position"]).drop("page_no", "position")
 
-    jobs = last(_collection(spark, base, "jobs", RAW_JOB), "shortcode").drop("job_shortcode").checkpoint()
+    jobs = last(_collection(pages, "jobs", RAW_JOB), "shortcode").drop("job_shortcode").checkpoint()
     yield "job_postings", jobs
-    yield "candidate_listing", last(_collection(spark, base, "candidates", RAW_CANDIDATE), "id").drop("job_shortcode")
+    yield "candidate_listing", last(_collection(pages, "candidates", RAW_CANDIDATE), "id").drop("job_shortcode")
     target = jobs.where(F.col("department") == FunnelConfig(**({"dept": dept} if dept else {})).dept)
-    yield "stage_activities", last(_activity_records(_responses(spark, base), target, RAW_ACTIVITY), "id", "job_shortcode")
+    yield "stage_activities", last(_activity_records(requested, pages, target, RAW_ACTIVITY), "id", "job_shortcode")
 
 
 def candidate_detail_lookup(spark: SparkSession, base: str) -> DataFrame:

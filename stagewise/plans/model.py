@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +50,12 @@ def outcome_features(profile: DataFrame) -> DataFrame:
 
 
 def outcome_pipeline(seed: int = 7) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
-                        outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]],
-                          outputCol="features")
+    # Hashed, so that no list of jobs or domains is gathered; their number may grow with the data.
+    hashed = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="groups", numFeatures=256)
+    vec = VectorAssembler(inputCols=[*NUMERIC, "groups"], outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
                         seed=seed)
-    return Pipeline(stages=[*idx, enc, vec, gbt])
+    return Pipeline(stages=[hashed, vec, gbt])
 
 
 def holdout_auc(profile: DataFrame, seed: int = 7) -> float:

@@ -59,7 +59,7 @@ def stage_regressions(spark: SparkSession, base: str, dept: str | None = None) -
 
     Only events in the funnel count; others neither are moves nor separate them.
     """
-    events = Funnel(spark, base, dept).flow.where(
+    events = Funnel(spark, base, dept).events.where(
         F.col("created_at").isNotNull() & (F.col("stage_order") <= HIRED_STAGE_ORDER)).select(
         "candidate_id", "job_shortcode", F.struct("candidate_id", "job_shortcode").alias("place"), "stage", "stage_order",
         "created_at", "branch", "activity_id", "date")
@@ -72,7 +72,7 @@ def stage_regressions(spark: SparkSession, base: str, dept: str | None = None) -
 def funnel_conversion_by_job(spark: SparkSession, base: str, dept: str | None = None, within_hours: int = 720
                              ) -> DataFrame:
     """Per job, week and stage: candidates who entered it, and those who reached a later stage in time."""
-    events = Funnel(spark, base, dept).flow.where(
+    events = Funnel(spark, base, dept).events.where(
         F.col("created_at").isNotNull() & (F.col("stage_order") <= HIRED_STAGE_ORDER)).select(
         "candidate_id", "job_shortcode", "stage_order", "created_at").distinct().checkpoint()
     keys = ["candidate_id", "job_shortcode", "stage_order"]

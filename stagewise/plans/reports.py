@@ -7,6 +7,8 @@ report's grouping keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from stagewise.functions.timefmt import month_start, parse_utc_text, utc_date, w
 from stagewise.operators import snapshots as snap
 from stagewise.operators.profile import milestones_by_candidate
 from stagewise.plans.common import Funnel, as_date
+from stagewise.plans.funnel import written
 
 
 def _count_if(cond: Column) -> Column:
@@ -106,30 +109,24 @@ def approx_stage_duration_quantiles(spark: SparkSession, base: str, as_of=None,
                       F.col("_q")[1].cast("double").alias("p90"))
 
 
-def _ordered_events(intervals: DataFrame) -> Window:
-    return Window.partitionBy("candidate_id").orderBy(
-        F.col("created_at").asc_nulls_first(), F.col("branch").asc(),
-        F.col("activity_id").asc_nulls_first())
-
-
 def candidate_stage_path(spark: SparkSession, base: str, dept: str | None = None) -> DataFrame:
-    iv = Funnel(spark, base, dept).intervals
+    events = Funnel(spark, base, dept).events
     key = F.struct(F.col("created_at").isNotNull().alias("k0"), F.col("created_at").alias("k1"),
                    F.col("branch").alias("k2"), F.col("activity_id").isNotNull().alias("k3"),
                    F.col("activity_id").alias("k4"), F.col("uuid").alias("k5"),
                    F.col("stage").alias("stage"))
-    per = iv.groupBy("candidate_id").agg(F.array_sort(F.collect_list(key)).alias("_p"),
+    per = events.groupBy("candidate_id").agg(F.array_sort(F.collect_list(key)).alias("_p"),
                                          F.min("date").alias("first_date"))
     return per.select("candidate_id", F.transform("_p", lambda x: x["stage"]).alias("stages"),
                       F.size("_p").cast("int").alias("events"), "first_date",
                       F.element_at("_p", -1)["stage"].alias("last_stage"))
 
 
-def _transitions(intervals: DataFrame, col: str) -> DataFrame:
+def _transitions(events: DataFrame, col: str) -> DataFrame:
     """Consecutive event pairs per candidate: (candidate_id, _from, _to)."""
     from stagewise.operators.temporal import with_next
 
-    ev = intervals.select("candidate_id", "created_at", "branch", "activity_id", "date", col)
+    ev = events.select("candidate_id", "created_at", "branch", "activity_id", "date", col)
     nxt = with_next(ev, "candidate_id", ("created_at", "branch", "activity_id"), "date", [col],
                     prefix="_next_")
     return nxt.where(F.col("has_next")).select(
@@ -138,7 +135,7 @@ def _transitions(intervals: DataFrame, col: str) -> DataFrame:
 
 def stage_transition_counts(spark: SparkSession, base: str, dept: str | None = None
                             ) -> DataFrame:
-    t = _transitions(Funnel(spark, base, dept).intervals, "stage")
+    t = _transitions(Funnel(spark, base, dept).events, "stage")
     return (t.groupBy(F.col("_from").alias("from_stage"), F.col("_to").alias("to_stage"))
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.countDistinct("candidate_id").alias("candidates")))
@@ -147,9 +144,10 @@ def stage_transition_counts(spark: SparkSession, base: str, dept: str | None = N
 def stalled_candidates(spark: SparkSession, base: str, as_of=None, min_days: int = 14,
                        dept: str | None = None) -> DataFrame:
     day = F.lit(as_date(as_of)).cast("date")
-    iv = Funnel(spark, base, dept).intervals
-    last = iv.where(F.col("max_date").isNull() & (F.col("status") == "open")
-                    & F.col("date").isNotNull() & (F.col("date") <= day))
+    f = Funnel(spark, base, dept)
+    open_ids = f.core.where(F.col("status") == "open").select(F.col("id").alias("candidate_id"))
+    last = f.intervals.where(F.col("max_date").isNull() & F.col("date").isNotNull() & (F.col("date") <= day)).join(
+        open_ids, "candidate_id", "left_semi")
     out = last.select("candidate_id", "stage", "stage_order", "job_shortcode",
                       F.col("date").alias("since"),
                       F.datediff(day, F.col("date")).alias("days_stalled"))
@@ -192,10 +190,11 @@ def stage_hire_probability(spark: SparkSession, base: str, dept: str | None = No
     from stagewise.operators.markov import hire_absorption
 
     f = Funnel(spark, base, dept)
-    t = _transitions(f.intervals, "stage_order")
+    events = f.events.select("candidate_id", "created_at", "branch", "activity_id", "date", "stage_order").checkpoint()
+    t = _transitions(events, "stage_order")
     moves = t.groupBy(F.col("_from").alias("s"), F.col("_to").alias("t")).agg(
         F.count(F.lit(1)).alias("n"))
-    states = f.intervals.select(F.col("stage_order").alias("s")).distinct()
+    states = events.select(F.col("stage_order").alias("s")).distinct()
     return hire_absorption(spark, moves, states)
 
 
@@ -367,40 +366,32 @@ def _known_ids(f: Funnel) -> DataFrame:
 
 
 def activity_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Data-quality counts of the landed activities; whole rows are only compared with each other, never joined."""
     f = Funnel(spark, base)
     acts = f.read("stage_activities")
-    jobs = f.read("job_postings").select(F.col("shortcode").alias("_sc")).distinct()
-    ids = _known_ids(f).withColumnRenamed("id", "_cid")
     snap_hour = F.to_timestamp(F.col("snapshot_id").cast("string"), "yyyyMMddHH")
-    flagged = (acts
-               .join(jobs, acts["job_shortcode"] == jobs["_sc"], "left")
-               .join(ids, acts["candidate.id"] == ids["_cid"], "left"))
-    checks = flagged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*[acts[c] for c in acts.columns])).alias("_distinct_rows"),
-        F.count_distinct(acts["id"]).alias("_distinct_ids"),
-        _count_if(acts["created_at"].isNull()).alias("null_created_at"),
-        _count_if(acts["created_at"] > snap_hour).alias("future_created_at"),
-        _count_if(acts["candidate"].isNull() | acts["candidate.id"].isNull()).alias("null_candidate"),
-        _count_if(F.col("_sc").isNull()).alias("unknown_job"),
-        _count_if(acts["candidate.id"].isNotNull() & F.col("_cid").isNull())
-        .alias("unknown_candidate"),
-    )
-    pairs = [("rows", F.col("rows")),
-             ("repeated_rows", F.col("rows") - F.col("_distinct_rows")),
-             ("repeated_ids", F.col("rows") - F.col("_distinct_ids")),
-             ("null_created_at", F.col("null_created_at")),
-             ("future_created_at", F.col("future_created_at")),
-             ("null_candidate", F.col("null_candidate")),
-             ("unknown_job", F.col("unknown_job")),
-             ("unknown_candidate", F.col("unknown_candidate"))]
-    arr = F.array(*[F.struct(F.lit(n).alias("check"), v.cast("bigint").alias("count"))
-                    for n, v in pairs])
-    return checks.select(F.inline(arr))
+    rows = F.count(F.lit(1))
+    whole = acts.agg(
+        rows.alias("rows"),
+        (rows - F.count_distinct(F.struct(*acts.columns))).alias("repeated_rows"),
+        (rows - F.count_distinct("id")).alias("repeated_ids"),
+        _count_if(F.col("created_at").isNull()).alias("null_created_at"),
+        _count_if(F.col("created_at") > snap_hour).alias("future_created_at"),
+        _count_if(F.col("candidate.id").isNull()).alias("null_candidate"))
+    jobs = f.read("job_postings").select("shortcode").distinct()
+    owners = acts.select("job_shortcode", F.col("candidate.id").alias("candidate_id"))
+    unknown = (owners.join(jobs, F.col("job_shortcode") == F.col("shortcode"), "left")
+               .join(_known_ids(f), F.col("candidate_id") == F.col("id"), "left").agg(
+        _count_if(F.col("shortcode").isNull()).alias("unknown_job"),
+        _count_if(F.col("candidate_id").isNotNull() & F.col("id").isNull()).alias("unknown_candidate")))
+    return reduce(DataFrame.unionByName, [counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("count")) for c in counts.columns])))
+        for counts in (whole, unknown)])
 
 
 def orphan_reasons(f: Funnel) -> DataFrame:
-    acts = f.all_activities
+    """Current activities without their bodies, and why they are orphans (null if they are none)."""
+    acts = f.activities_with()
     jobs = f.read("job_postings").select(F.col("shortcode").alias("_sc")).distinct()
     ids = _known_ids(f).withColumnRenamed("id", "_cid")
     joined = (acts.join(jobs, acts["job_shortcode"] == jobs["_sc"], "left")
@@ -422,13 +413,10 @@ def orphan_activities(spark: SparkSession, base: str, out: str | None = None) ->
 
     f = Funnel(spark, base)
     out = out or run_dir(spark, "activity_quarantine")
-    tagged = orphan_reasons(f)
-    orphans = tagged.where(F.col("reason").isNotNull()).select(
-        "id", "reason", F.col("candidate.id").alias("candidate_id"), "job_shortcode")
-    orphans.write.mode("overwrite").parquet(f"{out}/quarantine")
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine")
+    orphans = written(orphan_reasons(f).where(F.col("reason").isNotNull()).select(
+        "id", "reason", F.col("candidate.id").alias("candidate_id"), "job_shortcode"), out, "quarantine")
+    written(f.all_activities.join(orphans, "id", "left_anti"), out, "clean")
+    return orphans
 
 
 def listing_details_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -437,7 +425,8 @@ def listing_details_drift(spark: SparkSession, base: str) -> DataFrame:
                            F.col("disqualified").alias("_ld"),
                            F.col("hired_at_ts").isNotNull().alias("_lh"),
                            F.col("updated_at").alias("_lu"))
-    det = f.details.select("id", "stage", "disqualified",
+    details = snap.details_current(f.read("candidate_records"), ("id", "stage", "disqualified", "hired_at", "updated_at"))
+    det = details.select("id", "stage", "disqualified",
                            F.col("hired_at").isNotNull().alias("_dh"), "updated_at")
     j = det.join(lst, det["id"] == lst["_lid"], "inner")
     diffs = [("stage", ~F.col("_ls").eqNullSafe(F.col("stage"))),

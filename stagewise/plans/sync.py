@@ -72,10 +72,8 @@ def changed_versions(listing: DataFrame, jobs: DataFrame, cursor: DataFrame,
               .select(F.col("shortcode").alias("_sc")).distinct())
     versions = (listing.join(target, F.col("job.shortcode") == F.col("_sc"), "left_semi")
                 .select("id", "updated_at").distinct())
-    bound = cursor.select(cursor_time(F.col("cursor_text")).alias("_from"))
-    fresh = (versions.withColumn("_k", F.lit(1))
-             .join(bound.withColumn("_k", F.lit(1)), "_k")
-             .where(F.col("updated_at") >= F.col("_from")).select("id", "updated_at"))
+    since = cursor.select("cursor_text").first()[0]  # a constant, so that the scan skips older files
+    fresh = versions.where(F.col("updated_at") >= cursor_time(F.lit(since)))
     done = processed.select(F.col("id").alias("_pid"), F.col("updated_at").alias("_pu"))
     pending = fresh.join(done, (F.col("id") == F.col("_pid")) & (F.col("updated_at") == F.col("_pu")),
                          "left_anti")

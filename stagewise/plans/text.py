@@ -36,10 +36,10 @@ def resume_keyword_search(spark: SparkSession, base: str,
     wanted = sorted({t.lower() for t in terms})
     if not wanted:
         raise ValueError("terms must not be empty")
-    hits = _doc_terms(spark, base).where(F.col("term").isin(*wanted))
-    per = hits.groupBy("id").agg(F.countDistinct("term").alias("_k"),
-                                 F.count(F.lit(1)).alias("hits"))
-    return per.where(F.col("_k") == len(wanted)).select("id", "hits")
+    docs = resume_docs(Funnel(spark, base).read("resume_texts"))
+    found = docs.select("id", F.filter(tokens("resume"), lambda t: t.isin(*wanted)).alias("found"))
+    return found.where(F.size(F.array_distinct("found")) == len(wanted)).select(
+        "id", F.size("found").cast("bigint").alias("hits"))
 
 
 def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
