@@ -79,24 +79,28 @@ def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 
 def learn(docs: DataFrame, labels: DataFrame, usable: Column, most: int = 20_000, key: str = "doc_id", text: str = "text",
           label: str = "quality") -> PositiveUnlabelled | None:
-    """Fits on at most `most` labelled rows that are `usable`, drawn by a hash of their key.
+    """Fits on trusted positives and unlabelled texts, at most `most` of each, drawn by a hash of their key.
 
-    Rows labelled 1 are the trusted positives; all drawn rows, whatever their
-    label, are the unlabelled ones. None if there is no positive row.
+    Rows labelled 1 are the trusted positives. The unlabelled texts come from all
+    documents, so the prior holds for the whole corpus; other labels are never
+    read. Both are limited to keys that are `usable`. None if there is no
+    positive row.
     """
-    drawn = labels.where(usable & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
-    drawn = drawn.dropDuplicates(["_key"]).orderBy(F.xxhash64("_key"), "_key").limit(most)
+    def drawn(rows: DataFrame, trusted: bool) -> DataFrame:
+        keys = rows.where(usable & F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
+        return keys.orderBy(F.xxhash64("_key"), "_key").limit(most).withColumn("_good", F.lit(trusted))
+
+    picked = drawn(labels.where(F.col(label) == 1), True).unionByName(drawn(docs, False))
 
     def measure(column: pa.Array) -> pa.Array:
         return pa.array([row for _, _, texts in chunks(column) for row in features(texts)], pa.list_(pa.float64()))
 
-    rows = docs.join(F.broadcast(drawn), F.col(key) == F.col("_key")).select(
-        "_label", F.arrow_udf(measure, "array<double>")(F.col(text)).alias("x")).limit(2 * most).toPandas()
-    good = rows["_label"] == 1
-    if not good.any():
+    rows = docs.join(F.broadcast(picked), F.col(key) == F.col("_key")).select(
+        "_good", F.arrow_udf(measure, "array<double>")(F.col(text)).alias("x")).limit(2 * most).toPandas()
+    x, good = np.array(rows["x"].tolist()), rows["_good"].to_numpy(bool)
+    if not good.any() or good.all():
         return None
-    unlabelled = np.array(rows["x"].tolist())
-    trusted = unlabelled[good.to_numpy()]
+    trusted, unlabelled = x[good], x[~good]
     trial = PositiveUnlabelled().fit(trusted, unlabelled, 0.5)
     return PositiveUnlabelled().fit(trusted, unlabelled, estimated_prior(trial.score(trusted), trial.score(unlabelled)))
 
