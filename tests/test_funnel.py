@@ -4,12 +4,6 @@ from stagewise.plans import funnel
 from stagewise.plans import funnel_sql as q
 from tests.compare import assert_same, duck
 
-AS_OF = "2024-02-01"
-
-
-def _sql(text):
-    return text.replace(q.AS_OF, f"DATE '{AS_OF}'")
-
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def data(request):
@@ -25,4 +19,4 @@ def data(request):
 def test_funnel_tables_match_sql(spark, data, name, sql):
     base, con = data
     df = getattr(funnel, name)(spark, base)
-    assert_same(df, con, _sql(sql))
+    assert_same(df, con, sql)

@@ -12,7 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from stagewise.operators.extract import assemble_text, doc_pages, docx_pages, extract_pages, pdf_pages
+from stagewise.operators.extract import assemble_text, extract_pages
 from stagewise.operators.parts import PartedTables
 from stagewise.plans import refresh, sync, text
 from stagewise.plans.common import Funnel
@@ -125,14 +125,22 @@ def _docx(paragraphs):
     return buf.getvalue()
 
 
-def test_extractors_round_trip_text():
+def _pdf(*streams):
+    """Made-up one-page file for each content stream."""
+    objects = b"".join(b"%d 0 obj\n<< /Length 1 >>\nstream\n%s\nendstream\nendobj\n" % (i, s) for i, s in enumerate(streams, 1))
+    return b"%PDF-1.4\n" + objects + b"%%EOF\n"
+
+
+def test_extractors_round_trip_text(spark):
     # made-up résumé lines for the test
-    assert docx_pages(_docx(["Olá mundo", "Engenharia"])) == ["Olá mundo\nEngenharia"]
-    pdf = (b"%PDF-1.4\n1 0 obj\n<< /Length 20 >>\nstream\nBT (Ol\xc3\xa1 \\(x\\)) Tj ET\n"
-           b"endstream\nendobj\n%%EOF\n")
-    assert pdf_pages(pdf) == ["Olá (x)"]
     doc = bytes.fromhex("d0cf11e0a1b11ae1") + b"\x00" * 504 + "Texto é".encode("utf-16-le")
-    assert doc_pages(doc) == ["Texto é"]
+    shown = rb"BT (Ol\303\241 \(x\)\n) Tj T* [(A) -20 <42e9> (\\c\q)] TJ (\200) Tj ET"
+    files = {"docx": (_docx(["Olá mundo", "", "Engenharia"]), ["Olá mundo\n\nEngenharia"]), "doc": (doc, ["Texto é"]),
+             "pdf": (_pdf("BT (Olá) Tj ET".encode(), b"no text", shown), ["Olá", "Olá (x)\n\nABé\\cq€"])}
+    frame = spark.createDataFrame([(ext, ext, content) for ext, (content, _) in files.items()], "id string, ext string, content binary")
+    rows = sorted(extract_pages(frame).collect(), key=lambda r: r.page_no)
+    assert {ext: [r.text for r in rows if r.ext == ext] for ext in files} == {ext: texts for ext, (_, texts) in files.items()}
+    assert assemble_text(extract_pages(frame)).where("ext = 'pdf'").first().text == "".join(files["pdf"][1])
 
 
 def test_unreadable_files_become_error_rows(spark):

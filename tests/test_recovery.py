@@ -6,7 +6,7 @@ import shutil
 import zipfile
 
 from stagewise.operators.changelog import batch_names
-from stagewise.operators.extract import _extract_batches
+from stagewise.operators.extract import extract_pages
 from stagewise.operators.graph import connected_components, link_components
 from stagewise.plans import funnel
 
@@ -22,17 +22,15 @@ def test_hub_and_lone_links(spark):
     assert found == {**dict.fromkeys(range(50), 0), 100: 100, 101: 100, 200: 200}
 
 
-def test_damaged_file_gives_an_error_row():
-    import pandas as pd
-
+def test_damaged_file_gives_an_error_row(spark):
     whole = io.BytesIO()
     with zipfile.ZipFile(whole, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("word/document.xml", "<a>" + "text " * 500 + "</a>")
     broken = bytearray(whole.getvalue())
     broken[60:80] = b"\xff" * 20  # deliberately corrupted compressed part
-    rows = pd.DataFrame({"id": ["bad", "good"], "ext": ["docx", "docx"], "content": [bytes(broken), whole.getvalue()]})
-    out = next(_extract_batches(iter([rows])))
-    assert out["error"].iloc[0].startswith("unreadable") and out["error"].iloc[1] is None
+    rows = [("bad", "docx", bytes(broken)), ("bare", "docx", whole.getvalue())]
+    found = {r.id: r.error for r in extract_pages(spark.createDataFrame(rows, "id string, ext string, content binary")).collect()}
+    assert found["bad"].startswith("unreadable") and found["bare"] == "no_text"
 
 
 def test_batches_are_in_numeric_order(spark, tmp_path):
