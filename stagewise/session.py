@@ -32,7 +32,7 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+def bound_batches(spark: SparkSession, size: int = 1 << 20) -> None:
     """Hands rows to Python tasks in batches of at most ``size`` bytes; by default 10,000 rows go at once, however long."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
