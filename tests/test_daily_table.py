@@ -1,14 +1,23 @@
-"""The daily stage table is packed well, and its days go nowhere but into the table."""
+"""Tasks share the writing of the daily stage table, and its days go nowhere but into the table."""
 
 import os
 
-from stagewise.plans import refresh
+import pyarrow.parquet as pq
+
+from stagewise.plans import funnel, refresh
 
 
 def size(folder):
     return sum(os.path.getsize(os.path.join(d, name)) for d, _, names in os.walk(folder) for name in names)
 
 
+def test_tasks_share_the_days_to_write(spark, sf001, tmp_path):
+    """Few intervals fit one task; their many days don't have to."""
+    funnel.cumulative_flow(spark, sf001, "2027-01-01", out=str(tmp_path))
+    rows = [pq.read_metadata(file).num_rows for file in (tmp_path / "daily_stage").glob("*.parquet")]
+    assert max(rows) < 0.5 * sum(rows)
+
+
 def test_days_go_straight_to_their_partitions(spark, sf001, tmp_path):
     """Steps on the way are kept in the checkpoint folder; they are much smaller than the table's rows."""
     before = size(spark.conf.get("spark.checkpoint.dir"))
