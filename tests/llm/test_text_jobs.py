@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stagewise.llm import license_scan, line_dedup, near_dedup, nearest, packing, quality_model, quality_rules, secret_scan, sharding
+from stagewise.llm.arrays import mixed
 from stagewise.llm.bpe import codec, decode_ids, encode_texts
 
 WORDS = "the thing of running, water über 42 'tis a it's São x. (no) stone".split()
@@ -262,3 +264,12 @@ def test_empty_tables_give_empty_results(docs):
                 sharding.shard_rows):
         assert job(none).count() == 0
     assert packing.pack_documents(none, os.path.join("$TOKENIZER_DIR", "byte_bpe_50k.json")).count() == 0
+
+
+def test_lines_are_hashed_together(monkeypatch):
+    lines = pa.array([f"line {i} of a made-up text" + "é" * (i % 7) for i in range(1000)])
+    alone = [line_dedup.segment_keys(lines[i : i + 1])[0].as_py() for i in range(0, 1000, 50)]
+    calls = []
+    monkeypatch.setattr(line_dedup, "mixed", lambda x: calls.append(1) or mixed(x))
+    assert line_dedup.segment_keys(lines).to_pylist()[::50] == alone
+    assert len(calls) <= 4
