@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagewise.llm import license_scan, line_dedup, near_dedup, nearest, packing, quality_model, quality_rules, secret_scan, sharding
-from stagewise.llm.arrays import mixed
+from stagewise.llm.arrays import chunks, mixed
 from stagewise.llm.bpe import codec, decode_ids, encode_texts
 
 WORDS = "the thing of running, water über 42 'tis a it's São x. (no) stone".split()
@@ -169,6 +169,28 @@ def test_near_copies_among_texts_with_a_common_passage_are_found(spark):
     assert classes == {i: i - i % 2 for i in range(120)}
 
 
+def test_edited_copies_meet_only_texts_they_can_be_like(spark):
+    """Around one text lie a class of close copies and many remote ones, of which some have a copy of their own."""
+    draw, root = random.Random(5), [f"r{i}" for i in range(300)]
+    texts = [" ".join(root)]
+    for edits in [3] * 100 + [7, 8, 9, 10, 11, 12] * 20:
+        words = list(root)
+        for place in draw.sample(range(300), edits):
+            words[place] = draw.choice(["the", "of", "and", "by"])
+        texts.append(" ".join(words))
+        if edits == 12:
+            texts.append(" ".join([*words[:-1], "end"]))
+    blobs = [hashlib.md5(x.encode()).digest() for x in texts]
+    labels = [near_dedup.shingles(part, 5)[0] for x in texts for _, _, part in chunks(pa.array([x]))]
+    own = [blobs[0] if near_dedup.alignment(labels[0], x, 0.8) >= 0.8 else blob for x, blob in zip(labels, blobs, strict=True)]
+    want = {tuple(sorted((blobs[i], blobs[j]))) for i in range(len(texts)) for j in range(i)
+            if own[i] != own[j] and near_dedup.alignment(labels[i], labels[j], 0.8) >= 0.8}
+    frame = spark.createDataFrame(list(zip(blobs, texts, strict=True)), "blob binary, _text string")
+    classes = spark.createDataFrame(list(zip(blobs, own, strict=True)), "node binary, component binary")
+    found = [tuple(map(bytes, r)) for r in near_dedup.rare_pairs(frame, classes, 5, 0.8).collect()]
+    assert want and want <= set(found) and len(found) <= 2 * len(want)
+
+
 @pytest.mark.parametrize("crowd", [0, 1000])
 def test_lines_one_edit_apart_are_linked(spark, crowd):
     base = [prose(i, 6) for i in range(12)]
